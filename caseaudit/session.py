@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -19,6 +18,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "casea
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -47,11 +47,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, empty folder for one job's published tables, under the checkpoint folder."""
+    """A fresh folder name for one job's published tables, under the checkpoint folder.
+
+    The folder does not exist yet; the first write creates it.
+    """
     base = checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/caseaudit/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/caseaudit/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -14,14 +14,15 @@ the cases already drawn, with those rows counted as approvals.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseaudit.functions.columns import draw_key
-from caseaudit.operators.sampling import DEFAULT_BUCKETS, balanced_pick, remove_drawn_copies, top_k_per_group
+from caseaudit.operators.sampling import DEFAULT_BUCKETS, remove_drawn_copies, top_k_per_group
 from caseaudit.plans.policy import CATEGORIES, MEDICAL, REGULAR, AuditPolicy
 from caseaudit.plans.pools import G, all_candidates, pool_sizes, roster, roster_months
-from caseaudit.sources.schemas import CASE_COLUMNS, CASE_DETAIL_COLUMNS, SAMPLE_COLUMNS, SUMMARY_COUNTS
+from caseaudit.sources.schemas import CASE_DETAIL_COLUMNS, SAMPLE_COLUMNS, SUMMARY_COUNTS
 from caseaudit.sources.tables import Sources
 
 MODES = ("corrected", "as_written")
@@ -99,7 +100,16 @@ def summary_from_quotas(quotas: DataFrame, mode: str = "corrected") -> DataFrame
 
 
 class AuditDraw:
-    """The pieces of one audit draw, built lazily from the sources and a policy."""
+    """The pieces of one audit draw, built lazily from the sources and a policy.
+
+    Two passes read the candidates: one aggregation for the pool sizes (hence the quotas and the
+    summary) and one trimming pass. The trimming pass explodes every candidate into the phases it
+    takes part in (its own stage, and the top-up of its owner's fallback pool) and keeps, per
+    (employee-month, phase, pool, claim type), only the first ``2 * target`` rows in draw order,
+    trimmed inside each map task before the shuffle. Everything after that works on this small,
+    bounded set, which is persisted so that the stage picks, the removal of drawn cases and the
+    top-up share it.
+    """
 
     def __init__(self, sources: Sources, policy: AuditPolicy | None = None, buckets: int = DEFAULT_BUCKETS):
         self.sources = sources
@@ -109,7 +119,8 @@ class AuditDraw:
         self.grid = roster_months(self.roster, self.policy.months)
         self.candidates = self._keyed(all_candidates(sources, self.policy, self.roster))
         self.sizes = pool_sizes(self.candidates, self.grid)
-        self.quotas = stage_quotas(self.sizes, self.policy)
+        self.quotas = stage_quotas(self.sizes, self.policy).persist(StorageLevel.MEMORY_AND_DISK)
+        self._trimmed: DataFrame | None = None
 
     def _keyed(self, cands: DataFrame) -> DataFrame:
         seed = self.policy.seed
@@ -123,27 +134,55 @@ class AuditDraw:
             .withColumn("top_up_pick_key", draw_key(seed, "top_up-pick", *ident))
         )
 
+    def _role_filter(self, cats_of_role) -> Column:
+        cond = F.lit(False)
+        for role in (REGULAR, MEDICAL):
+            cats = cats_of_role(role)
+            if cats:
+                cond = cond | ((F.col("role") == role) & F.col("category").isin(*cats))
+        return cond
+
+    @property
+    def trimmed(self) -> DataFrame:
+        """Per (employee-month, phase, pool, claim type) the first ``2 * target`` candidates."""
+        if self._trimmed is None:
+            p = self.policy
+            phases = F.array(
+                F.when(self._role_filter(p.stage_categories), F.lit("stage")),
+                F.when(self._role_filter(lambda r: p.fallback_categories[r]), F.lit("top_up")),
+            )
+            ex = (
+                self.candidates.select("*", F.explode(phases).alias("phase"))
+                .filter(F.col("phase").isNotNull())
+                .withColumn("part", F.when(F.col("phase") == "stage", F.col("category")).otherwise(F.lit("*")))
+                .withColumn(
+                    "order_key",
+                    F.when(F.col("phase") == "stage", F.col("stage_key")).otherwise(F.col("top_up_key")),
+                )
+            )
+            trimmed = top_k_per_group(
+                ex, [*G, "phase", "part", "claim_type"], ["order_key", "cand_id"], 2 * p.target,
+                "stratum_rank", self.buckets,
+            )
+            self._trimmed = trimmed.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._trimmed
+
+    def release(self) -> None:
+        """Drop the persisted intermediate tables."""
+        self.quotas.unpersist()
+        if self._trimmed is not None:
+            self._trimmed.unpersist()
+
     # Stages 1 to 5 ---------------------------------------------------------------------------
 
     def stage_picks(self, stages: tuple[str, ...] = CATEGORIES) -> DataFrame:
         """Rows drawn by the fixed and approval stages, with ``stage`` and ``pick_no``."""
         p = self.policy
-        applies = F.lit(False)
-        for role in (REGULAR, MEDICAL):
-            cats = [c for c in p.stage_categories(role) if c in stages]
-            if cats:
-                applies = applies | ((F.col("role") == role) & F.col("category").isin(*cats))
-        cands = self.candidates.filter(applies)
-        ranked = balanced_pick(
-            cands,
-            [*G, "category"],
-            "claim_type",
-            [F.col("stage_key"), F.col("cand_id")],
-            [F.col("stage_pick_key"), F.col("cand_id")],
-            p.target,
-            "pick_no",
-            self.buckets,
+        rows = self.trimmed.filter(
+            (F.col("phase") == "stage") & (F.col("stratum_rank") <= p.target) & F.col("category").isin(*stages)
         )
+        w = Window.partitionBy(*G, "category").orderBy("stratum_rank", "stage_pick_key", "cand_id")
+        ranked = rows.withColumn("pick_no", F.row_number().over(w)).filter(F.col("pick_no") <= p.target)
         quota = F.lit(0)
         for c in CATEGORIES:
             quota = F.when(F.col("category") == c, F.col(f"q_{c}")).otherwise(quota)
@@ -157,33 +196,20 @@ class AuditDraw:
         p = self.policy
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
-        in_fallback = F.lit(False)
-        roles = (REGULAR, MEDICAL) if mode == "corrected" else (MEDICAL,)
-        for role in roles:
-            in_fallback = in_fallback | (
-                (F.col("role") == role) & F.col("category").isin(*p.fallback_categories[role])
-            )
-        fb = self.candidates.filter(in_fallback)
-        order = [F.col("top_up_key"), F.col("cand_id")]
+        fb = self.trimmed.filter(F.col("phase") == "top_up")
         if mode == "corrected":
             # The first 2 * target rows of a stratum contain the first `target` rows left after
             # removing at most `target` drawn cases, so trimming before the removal is exact.
-            trimmed = top_k_per_group(fb, [*G, "claim_type"], order, 2 * p.target, "fb_rank", self.buckets)
-            remaining = remove_drawn_copies(trimmed, drawn, [*G, "category"], "case_row", "fb_rank")
+            remaining = remove_drawn_copies(fb, drawn, [*G, "category"], "case_row", "stratum_rank")
+            w = Window.partitionBy(*G, "claim_type").orderBy("stratum_rank", "cand_id")
+            remaining = remaining.withColumn("stratum_rank", F.row_number().over(w))
             bound = F.col("q_top_up")
         else:
-            remaining = fb
+            remaining = fb.filter(F.col("role") == MEDICAL)
             bound = F.when(F.col("gap") > 0, _least(F.col("gap"), F.col("fallback_size"))).otherwise(F.lit(0))
-        ranked = balanced_pick(
-            remaining.drop("fb_rank"),
-            G,
-            "claim_type",
-            order,
-            [F.col("top_up_pick_key"), F.col("cand_id")],
-            p.target,
-            "pick_no",
-            self.buckets if mode != "corrected" else 1,
-        )
+        remaining = remaining.filter(F.col("stratum_rank") <= p.target)
+        w = Window.partitionBy(*G).orderBy("stratum_rank", "top_up_pick_key", "cand_id")
+        ranked = remaining.withColumn("pick_no", F.row_number().over(w)).filter(F.col("pick_no") <= p.target)
         q = self.quotas.select(*G, "q_top_up", "gap", "fallback_size")
         return ranked.join(q, G).filter(F.col("pick_no") <= bound).withColumn("stage", F.lit("top_up"))
 
@@ -193,18 +219,8 @@ class AuditDraw:
         """The audit sample: one row per drawn case with its stage and pick number."""
         stages = self.stage_picks()
         top = self.top_up_picks(stages, mode)
-        cols = [c for c in SAMPLE_COLUMNS]
-        out = stages.select(*cols).unionByName(top.select(*cols))
+        out = stages.select(*SAMPLE_COLUMNS).unionByName(top.select(*SAMPLE_COLUMNS))
         return out.withColumn("pick_no", F.col("pick_no").cast("int"))
 
     def summary(self, mode: str = "corrected") -> DataFrame:
         return summary_from_quotas(self.quotas, mode)
-
-
-def case_columns() -> list[str]:
-    return list(CASE_COLUMNS)
-
-
-def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str) -> DataFrame:
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn(name, F.row_number().over(w))

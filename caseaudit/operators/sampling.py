@@ -37,25 +37,32 @@ def top_k_per_group(
     k: int,
     rank_col: str = "rank",
     buckets: int = DEFAULT_BUCKETS,
+    colocate: Sequence[str] | None = None,
 ) -> DataFrame:
     """The first ``k`` rows of every group in the given order, numbered 1..k in ``rank_col``.
 
     Groups with fewer rows keep all of them. ``k`` must be a Python int so that Spark can trim
     rows before each shuffle. With ``buckets > 1`` the trim runs in two levels, first within
     (group, map-task bucket) and then within the group, which bounds the rows any task receives
-    for a hot group.
+    for a hot group. With ``colocate`` (a prefix of the group columns) the trimmed rows end up
+    hash-partitioned by those columns, so later windows over them need no further shuffle; this
+    is safe because every group is already trimmed to at most ``k * buckets`` rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     order = _cols(order_cols)
+    w_group = Window.partitionBy(*group_cols).orderBy(*order)
     out = df
     if buckets > 1:
         out = out.withColumn(_BUCKET, F.spark_partition_id() % F.lit(buckets))
         w1 = Window.partitionBy(*group_cols, _BUCKET).orderBy(*order)
         out = out.withColumn(rank_col, F.row_number().over(w1)).filter(F.col(rank_col) <= k)
         out = out.drop(_BUCKET)
-    w2 = Window.partitionBy(*group_cols).orderBy(*order)
-    return out.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= k)
+        if colocate:
+            out = out.repartition(*colocate)
+        return out.withColumn(rank_col, F.row_number().over(w_group)).filter(F.col(rank_col) <= k)
+    out = out.withColumn(rank_col, F.row_number().over(w_group)).filter(F.col(rank_col) <= k)
+    return out.repartition(*colocate) if colocate else out
 
 
 def stratum_rank(
@@ -104,19 +111,19 @@ def remove_drawn_copies(
 ) -> DataFrame:
     """Remove from ``candidates`` one copy per row of ``drawn`` (bag difference).
 
-    Rows match on ``key_cols`` plus the null-safe equality of the struct column ``row_col``.
+    Rows match on ``key_cols`` plus the struct column ``row_col`` (NULL fields match NULL).
     Repeated candidate rows are separate candidates: if two copies exist and one was drawn, one
-    remains. Within equal rows the copies with the smallest ``order_col`` are removed; copies are
-    interchangeable, so this does not change the remaining multiset.
+    remains. Drawn rows and candidates are stacked and numbered per identity, drawn rows first;
+    a candidate survives when its number among the candidates exceeds the number drawn. Copies
+    are interchangeable, so which of them is removed does not change the remaining multiset.
     """
-    counts = drawn.groupBy(*key_cols, row_col).agg(F.count(F.lit(1)).alias("_drawn_copies"))
-    c, d = candidates.alias("c"), counts.alias("d")
-    cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"d.{k}")) for k in key_cols]
-    cond.append(F.col(f"c.{row_col}").eqNullSafe(F.col(f"d.{row_col}")))
-    joined = c.join(d, cond, "left").select("c.*", F.coalesce(F.col("d._drawn_copies"), F.lit(0)).alias("_drawn_copies"))
-    w = Window.partitionBy(*key_cols, row_col).orderBy(order_col)
+    marks = drawn.select(*key_cols, row_col).withColumn("_is_drawn", F.lit(1))
+    both = candidates.withColumn("_is_drawn", F.lit(0)).unionByName(marks, allowMissingColumns=True)
+    same = Window.partitionBy(*key_cols, row_col)
+    ordered = same.orderBy(F.col("_is_drawn").desc(), F.col(order_col))
     return (
-        joined.withColumn("_copy_no", F.row_number().over(w))
-        .filter(F.col("_copy_no") > F.col("_drawn_copies"))
-        .drop("_copy_no", "_drawn_copies")
+        both.withColumn("_drawn_copies", F.sum("_is_drawn").over(same))
+        .withColumn("_copy_no", F.row_number().over(ordered))
+        .filter((F.col("_is_drawn") == 0) & (F.col("_copy_no") > 2 * F.col("_drawn_copies")))
+        .drop("_is_drawn", "_drawn_copies", "_copy_no")
     )

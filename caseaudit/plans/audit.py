@@ -36,7 +36,9 @@ def stage_quotas(sizes: DataFrame, policy: AuditPolicy) -> DataFrame:
     """Rows drawn per stage for every employee-month, from the pool sizes.
 
     Adds ``q_<stage>`` for the five stages, ``drawn``, ``fallback_size`` (U) and
-    ``q_top_up`` (corrected: ``min(gap, U - drawn)``), plus ``gap``.
+    ``q_top_up`` (corrected: ``min(gap, U - drawn)``), plus ``gap``. The sizes may be capped
+    counts (see :attr:`AuditDraw.quotas`): every formula only compares them with numbers up to the
+    target. A ``fallback_size`` column in ``sizes`` is used as U instead of the pool sum.
     """
     role = F.col("role")
     fixed = policy.fixed_quotas
@@ -56,13 +58,14 @@ def stage_quotas(sizes: DataFrame, policy: AuditPolicy) -> DataFrame:
         .cast("bigint"),
     )
     out = out.withColumn("drawn", sum((F.col(f"q_{s}") for s in CATEGORIES), F.lit(0)).cast("bigint"))
-    fallback = {r: cats for r, cats in policy.fallback_categories.items()}
-    out = out.withColumn(
-        "fallback_size",
-        F.when(role == MEDICAL, sum((F.col(c) for c in fallback[MEDICAL]), F.lit(0)))
-        .otherwise(sum((F.col(c) for c in fallback[REGULAR]), F.lit(0)))
-        .cast("bigint"),
-    )
+    if "fallback_size" not in sizes.columns:
+        fallback = policy.fallback_categories
+        out = out.withColumn(
+            "fallback_size",
+            F.when(role == MEDICAL, sum((F.col(c) for c in fallback[MEDICAL]), F.lit(0)))
+            .otherwise(sum((F.col(c) for c in fallback[REGULAR]), F.lit(0)))
+            .cast("bigint"),
+        )
     out = out.withColumn("gap", (F.lit(policy.target) - F.col("drawn")).cast("bigint"))
     return out.withColumn(
         "q_top_up", _least(F.col("gap"), F.col("fallback_size") - F.col("drawn")).cast("bigint")
@@ -102,13 +105,13 @@ def summary_from_quotas(quotas: DataFrame, mode: str = "corrected") -> DataFrame
 class AuditDraw:
     """The pieces of one audit draw, built lazily from the sources and a policy.
 
-    Two passes read the candidates: one aggregation for the pool sizes (hence the quotas and the
-    summary) and one trimming pass. The trimming pass explodes every candidate into the phases it
-    takes part in (its own stage, and the top-up of its owner's fallback pool) and keeps, per
-    (employee-month, phase, pool, claim type), only the first ``2 * target`` rows in draw order,
-    trimmed inside each map task before the shuffle. Everything after that works on this small,
-    bounded set, which is persisted so that the stage picks, the removal of drawn cases and the
-    top-up share it.
+    The sample and the summary read the candidates once. That pass explodes every candidate into
+    the phases it takes part in (its own stage, and the top-up of its owner's fallback pool) and
+    keeps, per (employee-month, phase, pool, claim type), only the first ``2 * target`` rows in
+    draw order, trimmed inside each map task before the shuffle. Everything after that works on
+    this small, bounded set, which is persisted so that the quotas, the stage picks, the removal
+    of drawn cases and the top-up share it. Exact pool sizes (:attr:`sizes`) are a separate
+    aggregation, used only by reports that show them.
     """
 
     def __init__(self, sources: Sources, policy: AuditPolicy | None = None, buckets: int = DEFAULT_BUCKETS):
@@ -119,15 +122,41 @@ class AuditDraw:
         self.grid = roster_months(self.roster, self.policy.months)
         self.candidates = self._keyed(all_candidates(sources, self.policy, self.roster))
         self.sizes = pool_sizes(self.candidates, self.grid)
-        self.quotas = stage_quotas(self.sizes, self.policy).persist(StorageLevel.MEMORY_AND_DISK)
         self._trimmed: DataFrame | None = None
+        self._quotas: DataFrame | None = None
+
+    @property
+    def exact_quotas(self) -> DataFrame:
+        """The quotas from exact pool sizes, with the exact fallback size U."""
+        return stage_quotas(self.sizes, self.policy)
+
+    @property
+    def quotas(self) -> DataFrame:
+        """Rows to draw per stage and employee-month, from the trimmed candidates.
+
+        Trimming keeps up to ``2 * target`` rows of every stratum, so a pool's trimmed count is
+        exact below ``2 * target`` and at least ``2 * target`` otherwise; the quota formulas only
+        compare pool sizes with numbers up to the target, so they come out exact.
+        """
+        if self._quotas is None:
+            t = self.trimmed
+            stage = F.col("phase") == "stage"
+            capped = t.groupBy(*G).agg(
+                *[F.count_if(stage & (F.col("part") == c)).alias(c) for c in CATEGORIES],
+                F.count_if(F.col("phase") == "top_up").alias("fallback_size"),
+            )
+            sizes = self.grid.join(capped, G, "left").select(
+                *G, "role",
+                *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in [*CATEGORIES, "fallback_size"]],
+            )
+            self._quotas = stage_quotas(sizes, self.policy).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._quotas
 
     def _keyed(self, cands: DataFrame) -> DataFrame:
         seed = self.policy.seed
         ident = [*G, *CASE_DETAIL_COLUMNS]
         return (
             cands.withColumn("cand_id", F.xxhash64(*CASE_DETAIL_COLUMNS))
-            .withColumn("case_row", F.struct(*CASE_DETAIL_COLUMNS))
             .withColumn("stage_key", draw_key(seed, "stage", *ident))
             .withColumn("stage_pick_key", draw_key(seed, "stage-pick", *ident))
             .withColumn("top_up_key", draw_key(seed, "top_up", *ident))
@@ -162,14 +191,15 @@ class AuditDraw:
             )
             trimmed = top_k_per_group(
                 ex, [*G, "phase", "part", "claim_type"], ["order_key", "cand_id"], 2 * p.target,
-                "stratum_rank", self.buckets,
+                "stratum_rank", self.buckets, colocate=G,
             )
             self._trimmed = trimmed.persist(StorageLevel.MEMORY_AND_DISK)
         return self._trimmed
 
     def release(self) -> None:
         """Drop the persisted intermediate tables."""
-        self.quotas.unpersist()
+        if self._quotas is not None:
+            self._quotas.unpersist()
         if self._trimmed is not None:
             self._trimmed.unpersist()
 
@@ -200,7 +230,11 @@ class AuditDraw:
         if mode == "corrected":
             # The first 2 * target rows of a stratum contain the first `target` rows left after
             # removing at most `target` drawn cases, so trimming before the removal is exact.
-            remaining = remove_drawn_copies(fb, drawn, [*G, "category"], "case_row", "stratum_rank")
+            case_row = F.struct(*CASE_DETAIL_COLUMNS).alias("case_row")
+            remaining = remove_drawn_copies(
+                fb.withColumn("case_row", case_row), drawn.withColumn("case_row", case_row),
+                [*G, "category", "cand_id"], "case_row", "stratum_rank",
+            ).drop("case_row")
             w = Window.partitionBy(*G, "claim_type").orderBy("stratum_rank", "cand_id")
             remaining = remaining.withColumn("stratum_rank", F.row_number().over(w))
             bound = F.col("q_top_up")

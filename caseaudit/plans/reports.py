@@ -110,7 +110,7 @@ def cap_check(sample: DataFrame, cap: int = 5, keys: tuple[str, ...] = ("employe
 def shortfall_report(draw: AuditDraw) -> DataFrame:
     target = draw.policy.target
     summ = draw.summary().select(*G, "total")
-    sizes = draw.quotas.select(*G, "role", "fallback_size")
+    sizes = draw.exact_quotas.select(*G, "role", "fallback_size")
     joined = summ.join(sizes, G).filter(F.col("total") < target)
     return joined.select(
         *G,

@@ -153,8 +153,13 @@ class AuditDraw:
         return self._quotas
 
     def _keyed(self, cands: DataFrame) -> DataFrame:
+        """Add the candidate hash and the four seeded draw keys derived from it.
+
+        ``cand_id`` hashes the candidate's case columns once; each draw key hashes the seed, the
+        phase, the employee-month and ``cand_id``, which keeps the generated code small.
+        """
         seed = self.policy.seed
-        ident = [*G, *CASE_DETAIL_COLUMNS]
+        ident = [*G, "cand_id"]
         return (
             cands.withColumn("cand_id", F.xxhash64(*CASE_DETAIL_COLUMNS))
             .withColumn("stage_key", draw_key(seed, "stage", *ident))

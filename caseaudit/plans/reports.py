@@ -258,13 +258,19 @@ def unpooled_payouts(sources: Sources, policy: AuditPolicy | None = None) -> Dat
     )
 
 
-def approx_claims_per_employee(sources: Sources, rsd: float = 0.01) -> DataFrame:
-    """Distinct claims per registrar and decision month, estimated with HyperLogLog++."""
+def approx_claims_per_employee(sources: Sources, lg_config_k: int = 14) -> DataFrame:
+    """Distinct claims per registrar and decision month, estimated with an HLL sketch.
+
+    The DataSketches HLL sketch keeps exact hashed coupons while a group is small and switches to
+    registers when it grows, so small groups are counted (almost) exactly and large ones within
+    about 0.8 % (``lg_config_k = 14``); each group's state stays a few kilobytes at most, merged
+    partially before the shuffle.
+    """
     rows = sources.payments.select(
         normalize_key("payment_registrar").alias("employee"), "decision_month", "claim_no"
     ).filter(F.col("employee").isNotNull() & F.col("decision_month").isNotNull())
     return rows.groupBy("employee", "decision_month").agg(
-        F.approx_count_distinct("claim_no", rsd).cast("double").alias("claims_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("claim_no", lg_config_k)).cast("double").alias("claims_estimate")
     )
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the results of the deterministic queries.
+"""Expected-result SQL (DuckDB dialect) stating the results of the deterministic queries.
 
 Each statement reads the input tables as views named like the tables. The statements live in
 ``caseaudit/sql/<query>.sql`` beside the jobs they describe; tests compare the Spark jobs with

@@ -1,4 +1,4 @@
-"""Every deterministic query equals its reference SQL, evaluated by DuckDB over the same tables."""
+"""Every deterministic query equals its expected-result SQL, evaluated by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ STATEMENTS = oracle.statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_expected_sql(spark, sf001, name):
     job = getattr(queries, f"{name}_query")
     df = job(spark, sf001)
     got = df.collect()
@@ -25,7 +25,7 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_reference_sql_on_dirty_tables(spark, name):
+def test_query_matches_expected_sql_on_dirty_tables(spark, name):
     """The same comparison over the small copy with NULLs, repeated rows and repeated keys."""
     import os
 

@@ -109,7 +109,9 @@ def audit_sample_query(spark, location):
     """The corrected audit draw for 2018-2019, written partitioned by audit month and read back."""
     d = _draw(spark, location)
     folder = new_work_folder(spark, "audit_sample")
-    d.sample("corrected").write.mode("errorifexists").partitionBy("audit_month").parquet(folder)
+    # One file per month: a month holds at most target x roster rows.
+    sample = d.sample("corrected").repartition("audit_month")
+    sample.write.mode("errorifexists").partitionBy("audit_month").parquet(folder)
     return spark.read.schema(schemas.SAMPLE).parquet(folder).select(*schemas.SAMPLE_COLUMNS)
 
 

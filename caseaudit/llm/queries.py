@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseaudit.llm import decontamination, line_dedup, mixing, phrase_dedup, pii, quality_model, quality_rules, simhash, toxicity
+from caseaudit.llm import byte_dedup, decontamination, line_dedup, mixing, phrase_dedup, pii, quality_model, quality_rules, simhash, toxicity
 from caseaudit.llm.training import held_out, labelled_sample
 
 #: Lines found in so many documents go, wherever they are.
@@ -86,3 +86,9 @@ def repeated_phrases_query(spark: SparkSession, location: str) -> DataFrame:
     """What is left of each document without phrases that an earlier document holds."""
     cut = phrase_dedup.drop_repeated_phrases(table(spark, location, "documents"))
     return cut.select(F.col("doc").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_query(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of each document without long passages that occur elsewhere too."""
+    cut = byte_dedup.drop_repeated_bytes(table(spark, location, "documents"))
+    return cut.select(F.col("doc").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

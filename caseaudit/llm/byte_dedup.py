@@ -2,7 +2,7 @@
 
 A string's smallest hash of 128 bytes in a row is its key, so equal strings share one wherever they
 stand. Neighbouring strings with their key in one place form a run. Runs whose key recurs are gathered by key, equal ones
-once with their number, and searched by a Burrows-Wheeler transform.
+once with their number, and where they differ searched by a Burrows-Wheeler transform.
 """
 
 from __future__ import annotations
@@ -55,17 +55,20 @@ def runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
 
 
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """The order of all suffixes, by doubling the length by which they are ranked."""
-    rank, size = symbols.astype(np.int64), 1
+    """The order of all suffixes of ``symbols`` (under 512, the last the only 0), by doubling the length by which they are ranked."""
+    keys, size = np.zeros(len(symbols), np.int64), 7
+    for k in range(size):
+        keys[: len(keys) - k] += symbols[k:].astype(np.int64) << 9 * (size - 1 - k)
+    rank = np.empty(len(symbols), np.int64)
     while True:
-        following = np.zeros_like(rank)
-        following[:-size] = rank[size:] + 1
-        keys = rank * (int(rank.max()) + 2) + following
-        order = np.argsort(keys, kind="stable")
-        new = np.append(False, keys[order[1:]] != keys[order[:-1]])
+        order = np.argsort(keys)
+        ordered = keys[order]
+        new = np.append(False, ordered[1:] != ordered[:-1])
         rank[order] = np.cumsum(new)
         if new.sum() == len(new) - 1:
             return order
+        keys = rank * (len(rank) + 1)
+        keys[:-size] += rank[size:] + 1
         size *= 2
 
 
@@ -79,8 +82,9 @@ def repeated_starts(parts: list[bytes], numbers: np.ndarray, length: int) -> lis
     """
     sizes = np.array([len(p) + 1 for p in parts])
     ends = np.cumsum(sizes)
-    symbols = np.frombuffer(b"\0".join([*parts, b""]), np.uint8).astype(np.int64) + len(parts)
-    symbols[ends - 1] = np.arange(len(parts))  # each part ends in a symbol of its own
+    symbols = np.frombuffer(b"\0".join([*parts, b""]), np.uint8).astype(np.int64) + 2
+    symbols[ends - 1] = 1  # between parts
+    symbols[-1] = 0
     order = _sorted_suffixes(symbols)
     n = len(order)
     before = symbols[order - 1]  # the transform
@@ -127,7 +131,9 @@ def _cut(text: bytes, found: list[dict] | None, length: int) -> tuple[int, int,
     """Number of bytes, of bytes removed and of spans removed, and what stays."""
     edges = np.zeros(len(text) + 1, np.int32)
     for run in found or []:
-        starts = run["low"] + np.flatnonzero(np.unpackbits(np.frombuffer(run["bits"], np.uint8), count=run["high"] - run["low"]))
+        starts = np.arange(run["low"], run["high"])
+        if run["bits"] is not None:
+            starts = starts[np.unpackbits(np.frombuffer(run["bits"], np.uint8), count=len(starts)).astype(bool)]
         np.add.at(edges, starts, 1)
         np.add.at(edges, starts + length, -1)
     gone = np.cumsum(edges[:-1]) > 0
@@ -158,8 +164,11 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     all_runs = work_table(rows.mapInArrow(find, f"doc {kind}, copy long, low long, high long, key long, content long"), "byte-runs").distinct()
     different = all_runs.groupBy("key", "content").agg(F.count(F.lit(1)).alias("number"), F.min(F.struct("doc", "copy", "low", "high")).alias("first"))
-    recurring = different.groupBy("key").agg(F.sum("number").alias("all")).where("all > 1").select("key")
-    chosen = work_table(different.join(recurring, "key"), "recurring-runs")
+    counts = different.groupBy("key").agg(F.sum("number").alias("all"), F.count(F.lit(1)).alias("contents")).where("all > 1")
+    chosen = work_table(different.join(counts, "key"), "recurring-runs")
+    # A key with one content that occurs more than once needs no search: all its strings are repeated.
+    same = chosen.where("contents = 1").select("key", "content", F.lit(None).cast("binary").alias("bits"))
+    chosen = chosen.where("contents > 1")
 
     wanted = chosen.groupBy("first.doc", "first.copy").agg(F.collect_list(F.struct("key", "content", "number", "first.low", "first.high")).alias("runs"))
     wanted = wanted.toDF("of_doc", "of_copy", "runs")
@@ -167,7 +176,7 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     cut_out = F.expr(f"transform(runs, r -> struct(r.key, r.content, r.number, substring(text, cast(r.low + 1 as int), cast(r.high - r.low + {length - 1} as int)) as bytes))")
     parts = rows.join(wanted, here).select(F.explode_outer(cut_out).alias("run")).select("run.*")
     found = parts.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _searched(b, length), "key long, content long, bits binary")
-    found = work_table(found, "repeated-bytes").dropDuplicates(["key", "content"])  # repeated rows give a run twice
+    found = work_table(found, "repeated-bytes").dropDuplicates(["key", "content"]).unionByName(same)  # repeated rows give a run twice
 
     places = all_runs.join(found, ["key", "content"]).groupBy("doc", "copy").agg(F.collect_list(F.struct("low", "high", "bits")).alias("found"))
 

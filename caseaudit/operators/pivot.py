@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from caseaudit.functions.columns import quote_name
 
-DEFAULT_MAX_KEYS = 10000
-
-
 class PivotKeyError(ValueError):
     """The discovered keys cannot be used as column names."""
 
@@ -40,27 +37,47 @@ def key_list(df: DataFrame, col: str, sep: str = ",") -> DataFrame:
     )
 
 
-def collect_keys(
-    df: DataFrame, col: str, max_keys: int | None = None, reserved: Sequence[str] = ()
-) -> list[str]:
-    """The distinct non-NULL keys, sorted by code point, checked for use as column names."""
-    limit = max_keys
-    if limit is None:
-        limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues", str(DEFAULT_MAX_KEYS)))
-    rows = pivot_keys(df, col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise PivotKeyError(f"more than {limit} distinct values of {col}; raise spark.sql.pivotMaxValues")
-    keys = sorted(r[0] for r in rows)  # Python orders strings by code point
-    clash = [k for k in keys if k in reserved]
-    if clash:
-        raise PivotKeyError(f"pivot keys equal to index column names: {clash}")
+def collect_keys(df: DataFrame, col: str, reserved: Sequence[str] = ()) -> list[str]:
+    """The distinct non-NULL keys, sorted by code point; with ``reserved``, checked for use as columns beside those."""
+    keys = sorted(r[0] for r in pivot_keys(df, col).collect())  # Python orders strings by code point
+    if reserved:
+        check_columns(keys, reserved)
     return keys
 
 
+def check_columns(keys: Sequence[str], reserved: Sequence[str]) -> None:
+    """Raise unless every key can be a column beside ``reserved``; column names ignore case."""
+    seen = {c.lower() for c in reserved}
+    clash = [k for k in keys if k.lower() in seen or seen.add(k.lower())]
+    if clash:
+        raise PivotKeyError(f"pivot keys equal to other column names: {clash}")
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def pivot_map(
+    df: DataFrame, index: Sequence[str], key: str, value: str, name: str, agg=F.max, hidden: Sequence[str] = ()
+) -> DataFrame:
+    """The pivot with one map column instead of wide columns: every key of the data on every row.
+
+    It is built from the long cells, so keys may be any strings and as many as there are.
+    """
+    keys = F.array(*map(F.lit, collect_keys(df, key))).cast("array<string>")
+    groups = [*index, *hidden]
+    cells = df.groupBy(*groups, key).agg(agg(F.col(value)).alias("_value"))
+    filled = F.when(F.col(key).isNotNull(), F.struct(F.col(key), F.col("_value")))
+    rows = cells.groupBy(*groups).agg(F.map_from_entries(F.collect_list(filled)).alias("_cells"))
+    values = F.transform(keys, lambda k: F.element_at("_cells", k))
+    return rows.select(*map(column, index), F.map_from_arrays(keys, values).alias(name))
+
+
 def dynamic_pivot(
     df: DataFrame,
     index: Sequence[str],
-    column: str,
+    key: str,
     value: str,
     keys: Sequence[str] | None = None,
     agg=F.max,
@@ -71,23 +88,11 @@ def dynamic_pivot(
     Only ``index`` columns are shown, so a hidden column splits rows without appearing. Keys are
     discovered from the data unless given; a key with no value in a group is NULL.
     """
-    if keys is None:
-        keys = collect_keys(df, column, reserved=[*index, *hidden])
-    keys = list(keys)
     groups = [*index, *hidden]
+    keys = collect_keys(df, key) if keys is None else list(keys)
+    check_columns(keys, groups)
     if not keys:
         return df.select(*groups).distinct().select(*index)
-    wide = df.groupBy(*groups).pivot(column, keys).agg(agg(F.col(value)))
-    return wide.select(*[F.col(f"`{c}`") for c in index], *[F.col(f"`{k}`") for k in keys])
-
-
-def wide_to_map(wide: DataFrame, index: Sequence[str], keys: Sequence[str], name: str) -> DataFrame:
-    """Fold the key columns of a wide pivot into one map column, every key present on every row."""
-    keys = list(keys)
-    if keys:
-        m: Column = F.map_from_arrays(
-            F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(f"`{k}`") for k in keys])
-        )
-    else:
-        m = F.create_map().cast("map<string,bigint>")
-    return wide.select(*[F.col(f"`{c}`") for c in index], m.alias(name))
+    wide = df.groupBy(*groups).pivot(key, keys).agg(agg(F.col(value)))
+    return wide.select(*map(column, [*index, *keys]))
+

@@ -15,6 +15,7 @@ the same seed and input draws the same rows whatever the partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,11 +72,23 @@ def stratum_rank(
     stratum_col: str,
     order_cols: Sequence[str | Column],
     rank_col: str = "stratum_rank",
+    split: bool = False,
 ) -> DataFrame:
     """Number every row within (group, stratum) in the given order, 1..n without gaps.
 
-    A NULL stratum is a stratum of its own.
+    A NULL stratum is a stratum of its own. With ``split`` the first order column must be a column of
+    evenly spread longs: each stratum is numbered in parts by its top bits, after the rows of lower
+    parts, so that no task sorts a whole stratum.
     """
+    if split:
+        keys = [*group_cols, stratum_col, "_part"]
+        parts = df.withColumn("_part", F.shiftright(F.col(order_cols[0]), 54))
+        sizes = parts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+        below = F.sum("_size").over(Window.partitionBy(*keys[:-1]).orderBy("_part")) - F.col("_size")
+        sizes = sizes.select(*[F.col(k).alias(f"_of_{k}") for k in keys], below.alias("_below"))
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+        inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*_cols(order_cols)))
+        return parts.join(sizes, same).withColumn(rank_col, F.col("_below") + inside).select(*df.columns, rank_col)
     w = Window.partitionBy(*group_cols, stratum_col).orderBy(*_cols(order_cols))
     return df.withColumn(rank_col, F.row_number().over(w))
 

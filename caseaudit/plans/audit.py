@@ -205,8 +205,10 @@ class AuditDraw:
         """Drop the persisted intermediate tables."""
         if self._quotas is not None:
             self._quotas.unpersist()
+            self._quotas = None
         if self._trimmed is not None:
             self._trimmed.unpersist()
+            self._trimmed = None
 
     # Stages 1 to 5 ---------------------------------------------------------------------------
 
@@ -262,4 +264,5 @@ class AuditDraw:
         return out.withColumn("pick_no", F.col("pick_no").cast("int"))
 
     def summary(self, mode: str = "corrected") -> DataFrame:
-        return summary_from_quotas(self.quotas, mode)
+        """Counts by stage, from the draw's quotas if it was made and else from the pool sizes alone."""
+        return summary_from_quotas(self.exact_quotas if self._quotas is None else self._quotas, mode)

@@ -41,7 +41,7 @@ def quota_sample(draw: AuditDraw) -> DataFrame:
 
 
 def remaining_quota(draw: AuditDraw) -> DataFrame:
-    q = draw.quotas
+    q = draw.exact_quotas
     fixed = F.col("q_fast_track") + F.col("q_refusal") + F.col("q_second_hand")
     return q.select(
         *G,
@@ -83,7 +83,7 @@ def fast_track_stratum_rank(sources: Sources, policy: AuditPolicy | None = None)
     ft = pool(sources, "fast_track", policy)
     ident = list(CASE_COLUMNS)
     keyed = ft.withColumn("_k", draw_key(policy.seed, "stratum", *ident)).withColumn("_id", F.xxhash64(*ident))
-    ranked = stratum_rank(keyed, G, "claim_type", ["_k", "_id"])
+    ranked = stratum_rank(keyed, G, "claim_type", ["_k", "_id"], split=True)
     return ranked.select(*G, "claim_type", "payment_request_id", F.col("stratum_rank").cast("int"))
 
 
@@ -152,7 +152,7 @@ def progress_report(draw: AuditDraw) -> DataFrame:
 def claim_type_coverage(draw: AuditDraw) -> DataFrame:
     """Per month and stage: claim types available in the pools, covered by the draw, rows drawn."""
     types = draw.candidates.groupBy(*G, "category").agg(count_distinct_with_null("claim_type").alias("t"))
-    q = draw.quotas
+    q = draw.exact_quotas
     stack = ", ".join(f"'{s}', q_{s}" for s in CATEGORIES)
     drawn = q.selectExpr(*G, f"stack({len(CATEGORIES)}, {stack}) as (category, d)")
     per = drawn.join(types, [*G, "category"], "left").withColumn("t", F.coalesce(F.col("t"), F.lit(0)))

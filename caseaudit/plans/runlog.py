@@ -29,14 +29,23 @@ def run_history(procedure_log: DataFrame) -> DataFrame:
     ``log_event_id``. Status is ``failed`` with an error event, else ``succeeded`` with an end
     event, else ``stopped``. One aggregation, partially computed before the shuffle.
     """
+    return with_status(fold_events(procedure_log))
+
+
+def fold_events(procedure_log: DataFrame) -> DataFrame:
+    """The aggregation behind ``run_history``; it also runs over a stream of events."""
     is_error = F.col("event") == "error"
     err_order = F.when(is_error, F.struct("event_time", "log_event_id"))
     err = F.max_by(F.when(is_error, F.struct(*ERROR_FIELDS)), err_order).alias("_err")
-    folded = procedure_log.groupBy("run_id").agg(
+    return procedure_log.groupBy("run_id").agg(
         F.max("procedure_name").alias("procedure_name"),
         *[_latest_time(e) for e in EVENTS],
         err,
     )
+
+
+def with_status(folded: DataFrame) -> DataFrame:
+    """The run history's columns from the folded events."""
     status = (
         F.when(F.col("error_time").isNotNull(), F.lit("failed"))
         .when(F.col("end_time").isNotNull(), F.lit("succeeded"))
@@ -49,6 +58,15 @@ def run_history(procedure_log: DataFrame) -> DataFrame:
     )
 
 
+def audit_log(events: DataFrame) -> DataFrame:
+    """How each monthly audit run ended: committed, rejected, failed, or stopped without a word."""
+    has = lambda event: F.bool_or(F.col("event") == event)
+    status = F.when(has("error"), "failed").when(has("rejected"), "rejected").when(has("end"), "committed").otherwise("stopped")
+    return events.groupBy("run_id").agg(
+        _latest_time("start"), F.max("audit_month").alias("audit_month"), status.alias("status"), F.max("error_message").alias("error_message"),
+    ).select("start_time", "run_id", "audit_month", "status", "error_message")
+
+
 def audit_period(procedure_log: DataFrame, procedure_name: str = AUDIT_PROCEDURE) -> DataFrame:
     """Each audit run's period: the calendar month before the date of its latest start event."""
     starts = procedure_log.filter((F.col("procedure_name") == procedure_name) & (F.col("event") == "start"))

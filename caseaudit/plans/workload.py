@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseaudit.functions.columns import month_key, normalize_key
-from caseaudit.operators.pivot import collect_keys, dynamic_pivot, key_list, wide_to_map
+from caseaudit.operators.pivot import collect_keys, column, dynamic_pivot, key_list, pivot_map
 from caseaudit.plans.pools import in_period
 from caseaudit.plans.policy import AuditPolicy
 from caseaudit.sources.schemas import METRIC_RECORD
@@ -51,12 +51,17 @@ def stacked_feed(workload_feed: DataFrame) -> DataFrame:
     return workload_feed.filter(F.col("feed").isin(*FEEDS)).select(*METRIC_COLUMNS)
 
 
+def all_metrics(workload_feed: DataFrame) -> DataFrame:
+    """The long table of every stored feed, for the pivots, which take whatever they find."""
+    return workload_feed.select(*METRIC_COLUMNS)
+
+
 def with_employee_key(long: DataFrame) -> DataFrame:
     return long.withColumn("employee_key", normalize_key("employee"))
 
 
 def discover_employee_keys(long: DataFrame) -> list[str]:
-    return collect_keys(with_employee_key(long), "employee_key", reserved=["aspect", "category", "report_month"])
+    return collect_keys(with_employee_key(long), "employee_key")
 
 
 def matrix_wide(long: DataFrame, index: list[str], hidden: list[str] = (), keys: list[str] | None = None) -> tuple[DataFrame, list[str]]:
@@ -69,40 +74,41 @@ def matrix_wide(long: DataFrame, index: list[str], hidden: list[str] = (), keys:
 
 
 def matrix_map(long: DataFrame, index: list[str], hidden: list[str] = ()) -> DataFrame:
-    wide, keys = matrix_wide(long, index, list(hidden))
-    return wide_to_map(wide, index, keys, "volumes")
+    return pivot_map(with_employee_key(long), index, "employee_key", "volume", "volumes", F.max, hidden)
 
 
 def pivot_keys(sources: Sources) -> DataFrame:
-    long = with_employee_key(stacked_feed(sources.workload_feed))
+    long = with_employee_key(all_metrics(sources.workload_feed))
     return long.select(F.col("employee_key").alias("employee")).filter(F.col("employee").isNotNull()).distinct()
 
 
 def pivot_key_list(sources: Sources) -> DataFrame:
-    return key_list(with_employee_key(stacked_feed(sources.workload_feed)), "employee_key")
+    return key_list(with_employee_key(all_metrics(sources.workload_feed)), "employee_key")
 
 
 def dynamic_pivot_by_aspect(sources: Sources) -> DataFrame:
     """One row per aspect, the largest volume per employee key."""
-    return matrix_map(stacked_feed(sources.workload_feed), ["aspect"])
+    return matrix_map(all_metrics(sources.workload_feed), ["aspect"])
 
 
 def workload_matrix(sources: Sources) -> DataFrame:
     """One row per (aspect, hidden category), showing the aspect and the volumes per employee."""
-    return matrix_map(stacked_feed(sources.workload_feed), ["aspect"], ["category"])
+    return matrix_map(all_metrics(sources.workload_feed), ["aspect"], ["category"])
 
 
 def workload_report(workload_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both results of the report: the long table and the wide matrix."""
-    long = stacked_feed(workload_feed)
+    long = all_metrics(workload_feed)
     wide, _ = matrix_wide(long, ["aspect"], ["category"])
     return long, wide
 
 
 def workload_matrix_monthly(sources: Sources) -> DataFrame:
-    feed = sources.workload_feed.filter(F.col("feed").isin(*FEEDS))
-    long = feed.select(*METRIC_COLUMNS, month_key("report_date").alias("report_month"))
-    return matrix_map(long, ["report_month", "aspect", "category"])
+    return matrix_map(monthly_metrics(sources.workload_feed), ["report_month", "aspect", "category"])
+
+
+def monthly_metrics(workload_feed: DataFrame) -> DataFrame:
+    return workload_feed.select(*METRIC_COLUMNS, month_key("report_date").alias("report_month"))
 
 
 # Feeds rebuilt from the claims tables -------------------------------------------------------------
@@ -176,21 +182,19 @@ def approval_pairs(payments: DataFrame) -> DataFrame:
     return rows.filter(F.col("registrar") != F.col("approver"))
 
 
-def approval_chain_wide(payments: DataFrame) -> tuple[DataFrame, list[str]]:
+def approval_chain_wide(payments: DataFrame) -> DataFrame:
+    """One column per approver; pairs without a request are NULL."""
     pairs = approval_pairs(payments)
-    keys = collect_keys(pairs, "approver", reserved=["registrar"])
-    wide = dynamic_pivot(pairs, ["registrar"], "approver", "payment_request_id", keys, F.count_distinct)
-    return wide, keys
+    keys = collect_keys(pairs, "approver")
+    return mask_zero_counts(dynamic_pivot(pairs, ["registrar"], "approver", "payment_request_id", keys, F.count_distinct), keys)
 
 
 def approval_chain_matrix(sources: Sources) -> DataFrame:
     """Registrars as rows, approvers as keys, distinct two-person payment requests per pair."""
-    wide, keys = approval_chain_wide(sources.payments)
-    # A pair with no request has no count: the pivot gives 0 for count_distinct, so mask it.
-    return wide_to_map(mask_zero_counts(wide, keys), ["registrar"], keys, "approvals")
+    return pivot_map(approval_pairs(sources.payments), ["registrar"], "approver", "payment_request_id", "approvals", F.count_distinct)
 
 
 def mask_zero_counts(wide: DataFrame, keys: list[str]) -> DataFrame:
-    cols = [F.col(c) for c in wide.columns if c not in keys]
-    cols += [F.when(F.col(f"`{k}`") != 0, F.col(f"`{k}`").cast("bigint")).alias(k) for k in keys]
+    cols = [column(c) for c in wide.columns if c not in keys]
+    cols += [F.when(column(k) != 0, column(k).cast("bigint")).alias(k) for k in keys]
     return wide.select(*cols)

@@ -8,16 +8,17 @@ session's checkpoint folder (``spark.checkpoint.dir``) and return what they publ
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseaudit.operators.pivot import wide_to_map
+from caseaudit.operators.pivot import PivotKeyError
 from caseaudit.plans import quality, reports, runlog, workload
 from caseaudit.plans.audit import AuditDraw
 from caseaudit.plans.policy import AuditPolicy
 from caseaudit.plans.pools import LINEAGE_COLUMNS, conform_payments, fallback_pool, medical_lineage, pool, roster
-from caseaudit.plans.publish import MonthlyRunner, audit_months, redraw_months, results_frame, run_audit
+from caseaudit.plans.publish import audit_months, redraw_months, results_frame, run_audit
 from caseaudit.session import new_work_folder
 from caseaudit.sources import schemas
 from caseaudit.sources.store import SAMPLE_KEY, AuditStore, stamp_rows
@@ -39,7 +40,7 @@ def _draw(spark: SparkSession, location: str, policy: AuditPolicy | None = None)
 
 
 def _publish_wide(spark: SparkSession, wide: DataFrame, name: str) -> DataFrame:
-    """Write a wide pivot to a fresh folder and read it back."""
+    """Write a table to a fresh folder and read it back."""
     folder = new_work_folder(spark, name)
     wide.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
@@ -120,7 +121,9 @@ def audit_sample_as_written_query(spark, location):
 
 
 def audit_summary_query(spark, location):
-    return _draw(spark, location).summary("corrected")
+    """Publish the sample, then the summary as the sign that it is complete."""
+    audit_sample_query(spark, location)
+    return _publish_wide(spark, _draw(spark, location).summary("corrected"), "audit_summary")
 
 
 def audit_summary_as_written_query(spark, location):
@@ -233,7 +236,7 @@ def _publish_two_months(spark, location, name):
 def redraw_month_query(spark, location):
     """Publish two months, purge the later one and draw it again with another seed."""
     src, store = _publish_two_months(spark, location, "redraw")
-    store.purge_month(AUDIT_MONTH)
+    store.discard_draw(AUDIT_MONTH)
     last = run_audit(src, store, AUDIT_MONTH, AuditPolicy().with_seed(RERUN_SEED))
     return results_frame(spark, [last])
 
@@ -261,13 +264,23 @@ def redraw_late_months_query(spark, location):
     policy = AuditPolicy()
     src = _sources(spark, location)
     store = _store(spark, "late_redraw")
-    runner = MonthlyRunner(src, store, policy.months, policy)
-    first = audit_months(src, store, policy.months, policy, runner=runner)
+    first = audit_months(src, store, policy.months, policy)
     late = set(quality.late_months(src, policy))
-    rows = redraw_months(src, store, policy.months, late, policy, {r.audit_month: r.status for r in first}, runner)
+    rows = redraw_months(src, store, policy.months, late, policy, {r.audit_month: r.status for r in first})
     return spark.createDataFrame(rows, "audit_month int, action string, status string")
 
 
+def clear_published_query(spark, location):
+    """Publish every month, then clear both tables; the rows they held and hold."""
+    policy = AuditPolicy()
+    store = _store(spark, "clear")
+    audit_months(_sources(spark, location), store, policy.months, policy)
+    held = {"audit_sample": store.sample().count(), "audit_summary": store.summary().count()}
+    store.clear()
+    left = {"audit_sample": store.sample().count(), "audit_summary": store.summary().count()}
+    return spark.createDataFrame([(t, n, left[t]) for t, n in held.items()], "table_name string, deleted bigint, remaining bigint")
+
+
 # Run log ----------------------------------------------------------------------------------------
 
 
@@ -317,27 +330,29 @@ def pivot_key_list_query(spark, location):
     return workload.pivot_key_list(_sources(spark, location))
 
 
-def _published_map(spark, long, index, hidden, name):
-    wide, keys = workload.matrix_wide(long, index, hidden)
-    published = _publish_wide(spark, wide, name)
-    return wide_to_map(published, index, keys, "volumes")
+def _published_matrix(spark, long, index, hidden, name):
+    """Publish the wide matrix of a long table and return it with the volumes as a map."""
+    try:
+        _publish_wide(spark, workload.matrix_wide(long, index, hidden)[0], name)
+    except PivotKeyError as clash:  # the map can hold keys that no column can
+        logging.getLogger(__name__).warning("%s has no wide form: %s", name, clash)
+    return workload.matrix_map(long, index, hidden)
 
 
 def dynamic_pivot_query(spark, location):
-    long = workload.stacked_feed(_sources(spark, location).workload_feed)
-    return _published_map(spark, long, ["aspect"], [], "dynamic_pivot")
+    long = workload.all_metrics(_sources(spark, location).workload_feed)
+    return _published_matrix(spark, long, ["aspect"], [], "dynamic_pivot")
 
 
 def workload_matrix_query(spark, location):
-    long = workload.stacked_feed(_sources(spark, location).workload_feed)
-    return _published_map(spark, long, ["aspect"], ["category"], "workload_matrix")
+    """Publish the report's two results, the long table and the matrix."""
+    long = _publish_wide(spark, workload.all_metrics(_sources(spark, location).workload_feed), "workload_long")
+    return _published_matrix(spark, long, ["aspect"], ["category"], "workload_matrix")
 
 
 def workload_matrix_monthly_query(spark, location):
-    feed = _sources(spark, location).workload_feed.filter(F.col("feed").isin(*workload.FEEDS))
-    long = feed.select(*workload.METRIC_COLUMNS, F.year("report_date") * 100 + F.month("report_date"))
-    long = long.withColumnRenamed(long.columns[-1], "report_month").withColumn("report_month", F.col("report_month").cast("int"))
-    return _published_map(spark, long, ["report_month", "aspect", "category"], [], "workload_matrix_monthly")
+    long = workload.monthly_metrics(_sources(spark, location).workload_feed)
+    return _published_matrix(spark, long, ["report_month", "aspect", "category"], [], "workload_matrix_monthly")
 
 
 def feed_registered_components_query(spark, location):
@@ -354,12 +369,10 @@ def feed_medical_opinions_query(spark, location):
 
 def workload_matrix_from_claims_query(spark, location):
     long = workload.claims_feeds(_sources(spark, location))
-    return _published_map(spark, long, ["aspect"], ["category"], "workload_matrix_from_claims")
+    return _published_matrix(spark, long, ["aspect"], ["category"], "workload_matrix_from_claims")
 
 
 def approval_chain_matrix_query(spark, location):
     src = _sources(spark, location)
-    wide, keys = workload.approval_chain_wide(src.payments)
-    published = _publish_wide(spark, workload.mask_zero_counts(wide, keys), "approval_chain_matrix")
-    return wide_to_map(published, ["registrar"], keys, "approvals")
-
+    _publish_wide(spark, workload.approval_chain_wide(src.payments), "approval_chain_matrix")
+    return workload.approval_chain_matrix(src)

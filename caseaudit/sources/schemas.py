@@ -134,5 +134,6 @@ RUN_EVENT = T.StructType(
         T.StructField("error_number", _I, True), T.StructField("error_severity", _I, True),
         T.StructField("error_state", _I, True), T.StructField("error_procedure", _S, True),
         T.StructField("error_line", _I, True), T.StructField("error_message", _S, True),
+        T.StructField("audit_month", _I, True),
     ]
 )

@@ -14,16 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseaudit.functions.columns import normalize_key
-from caseaudit.operators.pivot import collect_keys, dynamic_pivot, wide_to_map
+from caseaudit.operators.pivot import dynamic_pivot, pivot_map
 from caseaudit.plans.policy import AuditPolicy
 from caseaudit.plans.pools import G, payment_candidates
-from caseaudit.plans.runlog import ERROR_FIELDS
-from caseaudit.plans.workload import FEEDS, METRIC_COLUMNS
+from caseaudit.plans.runlog import fold_events, with_status
+from caseaudit.plans.workload import METRIC_COLUMNS
 
 BATCH = "batch_id"
 
@@ -56,8 +56,8 @@ def start(agg: DataFrame, sink: str, checkpoint: str, name: str, until_done: boo
 def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """The newest row of every key in an append-only sink (the highest batch id)."""
     rows = spark.read.parquet(sink)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return rows.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", BATCH)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in (*keys, BATCH)]), BATCH).alias("_newest"))
+    return newest.select(*keys, "_newest.*")
 
 
 # Pool sizes ---------------------------------------------------------------------------------------
@@ -79,27 +79,13 @@ def pool_sizes_result(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def run_history_updates(event_stream: DataFrame) -> DataFrame:
-    """Streaming fold of run events: latest time per event kind and the latest error's fields."""
-    is_error = F.col("event") == "error"
-
-    def latest(event: str):
-        return F.max(F.when(F.col("event") == event, F.col("event_time"))).alias(f"{event}_time")
-
-    return event_stream.groupBy("run_id").agg(
-        F.max("procedure_name").alias("procedure_name"),
-        *[latest(e) for e in ("start", "middle", "end", "error")],
-        F.max_by(F.when(is_error, F.struct(*ERROR_FIELDS)), F.when(is_error, F.struct("event_time", "log_event_id"))).alias("_err"),
-    )
+    """Streaming fold of run events, as in the batch run history."""
+    return fold_events(event_stream)
 
 
 def run_history_result(spark: SparkSession, sink: str) -> DataFrame:
-    rows = latest_rows(spark, sink, ["run_id"])
-    status = (
-        F.when(F.col("error_time").isNotNull(), F.lit("failed"))
-        .when(F.col("end_time").isNotNull(), F.lit("succeeded"))
-        .otherwise(F.lit("stopped"))
-    )
-    return rows.select("run_id", "procedure_name", "start_time", "end_time", "error_time", status.alias("status"))
+    rows = with_status(latest_rows(spark, sink, ["run_id"]))
+    return rows.select("run_id", "procedure_name", "start_time", "end_time", "error_time", "status")
 
 
 # Workload matrix ----------------------------------------------------------------------------------
@@ -107,21 +93,14 @@ def run_history_result(spark: SparkSession, sink: str) -> DataFrame:
 
 def workload_cell_updates(feed_stream: DataFrame) -> DataFrame:
     """Streaming maximum volume per (aspect, category, employee key); NULL keys keep their groups."""
-    rows = feed_stream.filter(F.col("feed").isin(*FEEDS)).select(*METRIC_COLUMNS)
+    rows = feed_stream.select(*METRIC_COLUMNS)
     return rows.groupBy("aspect", "category", normalize_key("employee").alias("employee_key")).agg(
         F.max("volume").alias("volume")
     )
 
 
-def workload_matrix_result(spark: SparkSession, sink: str) -> tuple[DataFrame, list[str]]:
-    """The matrix from the current cells: the wide pivot and its employee keys."""
+def publish_workload_matrix(spark: SparkSession, sink: str, folder: str) -> DataFrame:
+    """Write the wide matrix of the current cells to ``folder``; returns it with the volumes as a map."""
     cells = latest_rows(spark, sink, ["aspect", "category", "employee_key"])
-    keys = collect_keys(cells, "employee_key", reserved=["aspect", "category"])
-    wide = dynamic_pivot(cells, ["aspect"], "employee_key", "volume", keys, F.max, ["category"])
-    return wide, keys
-
-
-def workload_matrix_map(spark: SparkSession, sink: str) -> DataFrame:
-    wide, keys = workload_matrix_result(spark, sink)
-    return wide_to_map(wide, ["aspect"], keys, "volumes")
-
+    dynamic_pivot(cells, ["aspect"], "employee_key", "volume", hidden=["category"]).write.parquet(folder)
+    return pivot_map(cells, ["aspect"], "employee_key", "volume", "volumes", hidden=["category"])

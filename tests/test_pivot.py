@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from caseaudit.operators.pivot import collect_keys, dynamic_pivot, key_list, wide_to_map
-from caseaudit.plans.workload import matrix_wide, with_employee_key
+from caseaudit.operators.pivot import PivotKeyError, collect_keys, dynamic_pivot, key_list
+from caseaudit.plans.workload import matrix_map, matrix_wide, with_employee_key
 
 FEED = "employee string, aspect string, volume bigint, category string"
 
@@ -24,8 +25,7 @@ def test_pivot_groups_by_hidden_category_and_normalises_keys(spark):
 
 def test_map_form_carries_every_key_on_every_row(spark):
     long = spark.createDataFrame([("A", "a1", 1, "c"), ("B", "a2", None, "c")], FEED)
-    wide, keys = matrix_wide(long, ["aspect"])
-    rows = {r["aspect"]: r["volumes"] for r in wide_to_map(wide, ["aspect"], keys, "volumes").collect()}
+    rows = {r["aspect"]: r["volumes"] for r in matrix_map(long, ["aspect"]).collect()}
     assert rows == {"a1": {"A": 1, "B": None}, "a2": {"A": None, "B": None}}
 
 
@@ -57,3 +57,17 @@ def test_pivot_of_keys_with_dots_and_blanks(spark):
     assert wide.columns == ["i", "a.b", "c d"]
     assert tuple(wide.first()) == ("r", 1, 2)
     assert with_employee_key(spark.createDataFrame([(" x ",)], "employee string")).select(F.col("employee_key")).first()[0] == " X"
+
+
+def test_any_string_can_be_a_key_and_there_is_no_limit(spark):
+    long = spark.createDataFrame([("A`B", "open", 1, "x"), ("aspect", "open", 2, "x"), ("C", "open", 3, "x")], FEED)
+    before = spark.conf.get("spark.sql.pivotMaxValues")
+    spark.conf.set("spark.sql.pivotMaxValues", "1")
+    try:
+        assert matrix_map(long, ["aspect"]).first()["volumes"] == {"A`B": 1, "ASPECT": 2, "C": 3}
+        wide, _ = matrix_wide(long.filter("employee != 'aspect'"), ["aspect"])
+        assert wide.columns == ["aspect", "A`B", "C"] and tuple(wide.first()) == ("open", 1, 3)
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", before)
+    with pytest.raises(PivotKeyError, match="ASPECT"):
+        matrix_wide(long, ["aspect"])

@@ -120,7 +120,7 @@ def repeated_starts(parts: list[bytes], numbers: np.ndarray, length: int) -> lis
 
 def _searched(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """For each run, a bit for each of its starts."""
-    for table in whole_groups(batches, ["key"], rows=4000):
+    for table in whole_groups(batches, ["key"], rows=500):
         parts = [p.as_py() for p in table["bytes"]]
         found = repeated_starts(parts, table["number"].to_numpy(), length)
         bits = pa.array([np.packbits(f[: len(p) - length + 1]).tobytes() for f, p in zip(found, parts)], pa.binary())
@@ -129,16 +129,20 @@ def _searched(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 def _cut(text: bytes, found: list[dict] | None, length: int) -> tuple[int, int, int, bytes]:
     """Number of bytes, of bytes removed and of spans removed, and what stays."""
-    edges = np.zeros(len(text) + 1, np.int32)
-    for run in found or []:
-        starts = np.arange(run["low"], run["high"])
-        if run["bits"] is not None:
-            starts = starts[np.unpackbits(np.frombuffer(run["bits"], np.uint8), count=len(starts)).astype(bool)]
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + length, -1)
-    gone = np.cumsum(edges[:-1]) > 0
-    kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if found else text
-    return len(text), int(gone.sum()), int(np.sum(gone[1:] & ~gone[:-1]) + gone[:1].sum()), kept
+    if not found:
+        return len(text), 0, 0, text
+    gone, edges = np.zeros(len(text), bool), np.zeros(len(text) + 1, np.int32)
+    for run in found:
+        low, high = run["low"], run["high"]
+        bits = run["bits"] and np.unpackbits(np.frombuffer(run["bits"], np.uint8), count=high - low)
+        if bits is None or bits.all():
+            gone[low : high + length - 1] = True
+        else:
+            edges[low:high] += bits
+            edges[low + length : high + length] -= bits
+    gone |= np.cumsum(edges[:-1]) > 0
+    kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+    return len(text), int(gone.sum()), int(np.sum(gone[1:] & ~gone[:-1]) + gone[0]), kept
 
 
 def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseaudit.llm.common import group_starts, texts, work_table
+from caseaudit.llm.common import group_starts, texts, whole_groups, work_table
 
 #: Phrases whose hashes are gathered before they are dealt out, and phrases in one automaton.
 CHUNK = 1_000_000
@@ -74,7 +74,7 @@ def _dealt(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Itera
                 continue
             at = np.concatenate([np.arange(first[d] + begins[d, s], first[d] + ends[d, s]) for d in some])
             row = {
-                "shard": s, "docs": ids[some], "copies": copies[some], "counts": counts[some].astype(np.int32),
+                "chunk": int(ids[0] ^ copies[0]), "shard": s, "docs": ids[some], "copies": copies[some], "counts": counts[some].astype(np.int32),
                 "open": np.packbits(is_open[at]).tobytes(), "hashes": hashes[at][is_open[at]].tobytes(),
             }
             yield pa.RecordBatch.from_pylist([row], pa.schema(_PACKED))
@@ -93,13 +93,13 @@ def _dealt(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Itera
 
 
 _PACKED = [
-    ("shard", pa.int32()), ("docs", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
+    ("chunk", pa.int64()), ("shard", pa.int32()), ("docs", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
     ("open", pa.binary()), ("hashes", pa.binary()),
 ]
 
 
 def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document and shard, a bit for each phrase: whether a document with a smaller id holds it."""
+    """For each row, a bit for each phrase of each document: whether a document with a smaller id holds it."""
     rows = [row for batch in batches for row in batch.to_pylist()]
     if not rows:
         return
@@ -117,12 +117,25 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found[is_open] = later[at : at + is_open.sum()]
         at += int(is_open.sum())
         ends = np.cumsum(r["counts"])
-        some = [k for k, (e, n) in enumerate(zip(ends, r["counts"])) if found[e - n : e].any()]
-        yield pa.RecordBatch.from_arrays([
-            pa.array([r["docs"][k] for k in some], pa.int64()), pa.array([r["copies"][k] for k in some], pa.int64()),
-            pa.array([r["shard"]] * len(some), pa.int32()),
-            pa.array([np.packbits(found[ends[k] - r["counts"][k] : ends[k]]).tobytes() for k in some], pa.binary()),
-        ], ["rank", "copy", "shard", "bits"])
+        bits = [np.packbits(found[e - n : e]).tobytes() if found[e - n : e].any() else None for e, n in zip(ends, r["counts"])]
+        answer = {"chunk": r["chunk"], "shard": r["shard"], "docs": r["docs"], "copies": r["copies"], "bits": bits}
+        yield pa.RecordBatch.from_pylist([answer], pa.schema(_ANSWERED))
+
+
+_ANSWERED = [("chunk", pa.int64()), ("shard", pa.int32()), ("docs", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("bits", pa.list_(pa.binary()))]
+
+
+def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document with confirmed phrases, from the answers of all shards to its chunk."""
+    for table in whole_groups(batches, ["chunk"], rows=1):
+        found: dict[tuple[int, int], dict[int, bytes]] = {}
+        for row in table.to_pylist():
+            for doc, copy, bits in zip(row["docs"], row["copies"], row["bits"]):
+                if bits:
+                    found.setdefault((doc, copy), {})[row["shard"]] = bits
+        rows = [{"rank": d, "copy": c, "found": [{"shard": s, "bits": b} for s, b in f.items()]} for (d, c), f in found.items()]
+        kind = pa.list_(pa.struct([("shard", pa.int32()), ("bits", pa.binary())]))
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("rank", pa.int64()), ("copy", pa.int64()), ("found", kind)]))
 
 
 def covered_words(words: list[bytes], phrases: np.ndarray, length: int) -> np.ndarray:
@@ -168,9 +181,10 @@ def drop_repeated_phrases(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = texts(docs, id_col, text_col).withColumn("doc", F.col("doc").cast("long"))
     binary = rows.withColumn("text", F.col("text").cast("binary"))
-    packed = binary.mapInArrow(lambda b: _dealt(b, length, shards), "shard int, docs array<long>, copies array<long>, counts array<int>, open binary, hashes binary")
-    found = packed.repartition(shards, "shard").mapInArrow(_confirmed, "rank long, copy long, shard int, bits binary")
-    found = work_table(found, "repeated-phrases").distinct().groupBy("rank", "copy").agg(F.collect_list(F.struct("shard", "bits")).alias("found"))
+    packed = binary.mapInArrow(lambda b: _dealt(b, length, shards), "chunk long, shard int, docs array<long>, copies array<long>, counts array<int>, open binary, hashes binary")
+    found = packed.repartition(shards, "shard").mapInArrow(_confirmed, "chunk long, shard int, docs array<long>, copies array<long>, bits array<binary>")
+    found = found.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_by_document, "rank long, copy long, found array<struct<shard: int, bits: binary>>")
+    found = work_table(found, "repeated-phrases").dropDuplicates(["rank", "copy"])  # repeated rows give theirs twice
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseaudit.operators.pivot import PivotKeyError
-from caseaudit.plans import quality, reports, runlog, workload
+from caseaudit.plans import findings, followup, quality, reports, runlog, workload
 from caseaudit.plans.audit import AuditDraw
 from caseaudit.plans.policy import AuditPolicy
 from caseaudit.plans.pools import LINEAGE_COLUMNS, conform_payments, fallback_pool, medical_lineage, pool, roster
@@ -203,6 +203,33 @@ def approx_payout_quantiles_query(spark, location):
     return reports.approx_payout_quantiles(_sources(spark, location))
 
 
+# Follow-up of the draw, and findings beside it -----------------------------------------------------
+
+
+def case_files_query(spark, location):
+    return followup.case_files(_sources(spark, location), audit_sample_query(spark, location))
+
+
+def draw_chances_query(spark, location):
+    return followup.draw_chances(_draw(spark, location))
+
+
+def audit_sample_by_stage_history_query(spark, location):
+    return followup.stage_history(_draw(spark, location).summary())
+
+
+def overruled_opinions_query(spark, location):
+    return findings.overruled_opinions(_sources(spark, location))
+
+
+def split_payouts_query(spark, location):
+    return findings.split_payouts(_sources(spark, location))
+
+
+def dashboard_gaps_query(spark, location):
+    return findings.dashboard_gaps(_sources(spark, location))
+
+
 # Publishing ---------------------------------------------------------------------------------------
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseaudit.llm.common import work_table
+from caseaudit.llm.common import BLANKS, work_table
 
 #: Each pass over the sources cuts the exponent's bracket into so many pieces.
 PIECES = 16
@@ -20,10 +20,17 @@ PIECES = 16
 SLICES = 4096
 
 
-def source_tokens(docs: DataFrame, source_col: str, text_col: str) -> DataFrame:
-    """``docs`` with ``mix_source`` (null is a source of its own) and ``mix_tokens``, its words."""
-    words = F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    return docs.withColumns({"mix_source": F.col(source_col).cast("string"), "mix_tokens": F.coalesce(words, F.lit(0).cast("long"))})
+def word_count(text_col: str) -> Column:
+    """The number of words of a text, split at ASCII blanks; a null text has none."""
+    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")).cast("long"), F.lit(0).cast("long"))
+
+
+def source_tokens(docs: DataFrame, source_col: str, text_col: str, tokens_col: str | None) -> DataFrame:
+    """The documents with tokens, with ``mix_source`` (null is a source of its own) and ``mix_tokens``."""
+    # A text has words if anything is left without its outer blanks, so only texts that stay are counted, and once.
+    some = F.btrim(F.col(text_col), F.lit(BLANKS)) != "" if tokens_col is None else F.col(tokens_col) > 0
+    tokens = word_count(text_col) if tokens_col is None else F.col(tokens_col).cast("long")
+    return docs.where(some).withColumns({"mix_source": F.col(source_col).cast("string"), "mix_tokens": tokens})
 
 
 def mixing_exponent(sources: DataFrame, budget: float, target_entropy: float, max_repeats: float) -> float:
@@ -69,11 +76,14 @@ def mixing_exponent(sources: DataFrame, budget: float, target_entropy: float, ma
 
 
 def mix_sources(
-    docs: DataFrame, *, source_col: str = "source", text_col: str = "text", budget_tokens: int | None = None,
-    target_entropy: float = 0.95, max_repeats: float = 4.0, seed: int = 1,
+    docs: DataFrame, *, source_col: str = "source", text_col: str = "text", tokens_col: str | None = None,
+    budget_tokens: int | None = None, target_entropy: float = 0.95, max_repeats: float = 4.0, seed: int = 1,
 ) -> DataFrame:
     """A training sequence of about ``budget_tokens`` words (by default as many as ``docs`` has).
 
+    ``tokens_col`` names a column that holds each document's number of tokens; these then count instead of
+    words, and ``text_col`` isn't read for them.
+
     Returns the columns of ``docs`` for each time that a document is used, with ``mix_weight`` (the
     source's weight), ``mix_pass`` (0 for the first use) and ``mix_at`` (0 to 1, the place in the
     sequence). Each pass over a source is a new permutation, and every stretch of the sequence holds
@@ -82,7 +92,7 @@ def mix_sources(
     without words cost nothing and belong to no source's budget: they are left out. Repeated rows
     are separate documents.
     """
-    rows = source_tokens(docs, source_col, text_col).where("mix_tokens > 0")
+    rows = source_tokens(docs, source_col, text_col, tokens_col)
     sources = work_table(rows.groupBy("mix_source").agg(F.sum("mix_tokens").alias("tokens")), "source-tokens")
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     budget = total if budget_tokens is None else budget_tokens

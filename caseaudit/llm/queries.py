@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseaudit.llm import byte_dedup, decontamination, line_dedup, mixing, phrase_dedup, pii, quality_model, quality_rules, simhash, toxicity
+from caseaudit.llm.common import work_table
 from caseaudit.llm.training import held_out, labelled_sample
 
 #: Lines found in so many documents go, wherever they are.
@@ -42,7 +43,8 @@ def text_quality_query(spark: SparkSession, location: str) -> DataFrame:
 
 def source_mix_query(spark: SparkSession, location: str) -> DataFrame:
     """The order in which a training run reads the documents once their sources are mixed."""
-    mix = mixing.mix_sources(table(spark, location, "documents"))
+    docs = table(spark, location, "documents").select("doc_id", "source", mixing.word_count("text").alias("n_words"))
+    mix = mixing.mix_sources(work_table(docs, "word-counts"), tokens_col="n_words")
     return mix.select("doc_id", "source", "mix_weight", "mix_pass", "mix_at")
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from caseaudit.llm.common import BLANKS, work_table
 
 #: Each pass over the sources cuts the exponent's bracket into so many pieces.
-PIECES = 16
+PIECES = 64
+#: Columns that a mix adds.
+ADDED = ["mix_weight", "mix_pass", "mix_at"]
 #: Slices of a pass by the top bits of a document's place; running sums never span more than one.
 SLICES = 4096
 
@@ -25,12 +27,16 @@ def word_count(text_col: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")).cast("long"), F.lit(0).cast("long"))
 
 
-def source_tokens(docs: DataFrame, source_col: str, text_col: str, tokens_col: str | None) -> DataFrame:
-    """The documents with tokens, with ``mix_source`` (null is a source of its own) and ``mix_tokens``."""
+def source_tokens(docs: DataFrame, names: list[str], source_col: str, text_col: str, tokens_col: str | None) -> DataFrame:
+    """The documents with tokens: ``mix_source``, ``mix_tokens`` and the columns ``names`` as ``doc_0``, ``doc_1`` and so on.
+
+    Under these names no column of the documents can clash with those of the mix.
+    """
     # A text has words if anything is left without its outer blanks, so only texts that stay are counted, and once.
     some = F.btrim(F.col(text_col), F.lit(BLANKS)) != "" if tokens_col is None else F.col(tokens_col) > 0
     tokens = word_count(text_col) if tokens_col is None else F.col(tokens_col).cast("long")
-    return docs.where(some).withColumns({"mix_source": F.col(source_col).cast("string"), "mix_tokens": tokens})
+    own = [F.col(f"`{c}`").alias(f"doc_{k}") for k, c in enumerate(names)]
+    return docs.where(some).select(F.col(source_col).cast("string").alias("mix_source"), tokens.alias("mix_tokens"), *own)
 
 
 def mixing_exponent(sources: DataFrame, budget: float, target_entropy: float, max_repeats: float) -> float:
@@ -46,10 +52,11 @@ def mixing_exponent(sources: DataFrame, budget: float, target_entropy: float, ma
     share = F.col("tokens") / F.lit(total)
 
     def holds(exponents: list[float]) -> list[tuple[bool, bool]]:
-        sums = sources.agg(*(x for a in exponents for x in (F.sum(F.pow(share, F.lit(a))), F.sum(F.pow(share, F.lit(a)) * F.log(share))))).first()
+        tried = sources.select(share.alias("share"), F.posexplode(F.array(*map(F.lit, exponents))).alias("k", "a"))
+        power = F.pow("share", "a")
+        sums = tried.groupBy("k").agg(F.sum(power), F.sum(power * F.log("share"))).sort("k").collect()
         out = []
-        for k, a in enumerate(exponents):
-            z, s = sums[2 * k], sums[2 * k + 1]
+        for a, (_, z, s) in zip(exponents, sums):
             entropy = math.log(z) - a * s / z
             repeats = (least / total) ** a / z * budget / least  # the smallest source repeats most
             out.append((entropy >= target_entropy * math.log(n) - 1e-12, repeats <= max_repeats + 1e-12))
@@ -90,9 +97,10 @@ def mix_sources(
     the sources by their weights. A source stops where its budget is spent, so its words exceed it
     by less than one document. Sources are strings; a null source is one of its own. Documents
     without words cost nothing and belong to no source's budget: they are left out. Repeated rows
-    are separate documents.
+    are separate documents. Columns of ``docs`` named like an added one are replaced.
     """
-    rows = source_tokens(docs, source_col, text_col, tokens_col)
+    names = [c for c in docs.columns if c.lower() not in ADDED]
+    rows = source_tokens(docs, names, source_col, text_col, tokens_col)
     sources = work_table(rows.groupBy("mix_source").agg(F.sum("mix_tokens").alias("tokens")), "source-tokens")
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     budget = total if budget_tokens is None else budget_tokens
@@ -104,14 +112,14 @@ def mix_sources(
 
     used = rows.join(weights, F.col("mix_source").eqNullSafe(F.col("from_source"))).drop("from_source")
     used = used.withColumn("mix_pass", F.explode(F.expr("sequence(0, greatest(0, cast(ceil(passes) as int) - 1))")))
-    used = used.withColumn("mix_key", F.xxhash64(F.lit(seed), "mix_pass", *_hashable(docs)))
+    used = used.withColumn("mix_key", F.xxhash64(F.lit(seed), "mix_pass", *_hashable(rows)))
     used = used.withColumn("mix_slice", F.expr(f"cast(pmod(mix_key, {SLICES}) as int)"))
-    return _within_budget(used).select(*(F.col(f"`{c}`") for c in docs.columns), "mix_weight", "mix_pass", "mix_at")
+    return _within_budget(used).select(*(F.col(f"doc_{k}").alias(c) for k, c in enumerate(names)), *ADDED)
 
 
-def _hashable(docs: DataFrame) -> list[str]:
-    """Columns that tell documents apart; maps can't be hashed."""
-    return [f"`{name}`" for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+def _hashable(rows: DataFrame) -> list[str]:
+    """The documents' columns that tell them apart; maps can't be hashed."""
+    return [name for name, kind in rows.dtypes if name.startswith("doc_") and "map<" not in kind and "variant" not in kind]
 
 
 def _within_budget(used: DataFrame) -> DataFrame:

@@ -91,10 +91,11 @@ def test_a_mix_can_use_given_token_counts(spark):
     rows = [(k, "one word more", "en", "a" if k < 300 else "b") for k in range(400)] + [(400, "no tokens", "en", "a"), (401, " \t\n", "en", "a")]
     docs = spark.createDataFrame(rows, DOCS)
     by_words = mixing.mix_sources(docs.where("doc_id != 400"))
-    counted = docs.selectExpr("*", "case when doc_id < 400 then 3 when doc_id = 401 then 0 end as tokens")
+    counted = docs.selectExpr("*", "case when doc_id < 400 then 3 when doc_id = 401 then 0 end as tokens", "1 as passes", "'x' as mix_at")
     by_tokens = mixing.mix_sources(counted, tokens_col="tokens", text_col="not read")
     weights = lambda mix: sorted(set((r["source"], r["mix_weight"]) for r in mix.select("source", "mix_weight").collect()))
     assert weights(by_tokens) == weights(by_words) and len(weights(by_words)) == 2
+    assert by_tokens.columns == ["doc_id", "text", "lang", "source", "tokens", "passes", *mixing.ADDED]
     assert by_tokens.where("doc_id >= 400").count() == by_words.where("doc_id >= 400").count() == 0
 
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from caseaudit.llm import decontamination, mixing, pii, quality_model, quality_rules, toxicity
+from caseaudit.llm import decontamination, line_dedup, mixing, pii, quality_model, quality_rules, simhash, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -99,6 +99,22 @@ def test_a_mix_can_use_given_token_counts(spark):
     assert by_tokens.where("doc_id >= 400").count() == by_words.where("doc_id >= 400").count() == 0
 
 
+def test_filters_keep_columns_named_like_their_own(spark):
+    clashing = ["doc", "copy", "keep", "first", "root", "component", "fingerprint", "hash", "at", "item", "cover", "h1", "pos", "n_docs"]
+    text = "one shared line\nthen words that only number {} has {} of"
+    rows = [(k, text.format(k * 7919, "xyz"[k % 3] * (k + 1)), "en", "a") for k in range(12)] + [(None, None, None, None)]
+    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", *(f"doc_id as `{c}`" for c in clashing))
+    items = spark.createDataFrame([(1, "nothing that any of these documents would ever contain")], "item_id long, text string")
+    lines = line_dedup.drop_repeated_lines(docs, min_docs=10)
+    different = simhash.keep_one_of_each(docs, shingle=3, max_bits=0)
+    clean = decontamination.drop_contaminated(docs, items)
+    for kept in (lines, different, clean):
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert len(found) == len(rows) and all(r[c] == r["doc_id"] for r in found for c in clashing)
+    assert not any("shared" in (r["text"] or "") for r in lines.collect())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mixing.mix_sources(docs).count() == pii.personal_data(docs).count() == quality_rules.judge_quality(docs).count() == 0

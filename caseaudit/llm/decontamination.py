@@ -6,7 +6,7 @@ hash, and a document matches an item only if its own values fill the item's slot
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseaudit.llm.common import BLANKS, fresh_name, texts, work_table
@@ -19,6 +19,13 @@ UNITS = [
 ]
 #: A benchmark of at most so many windows is broadcast; a larger one is joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
+#: Offsets that differ by at most so many words can belong to one occurrence.
+NEAR = 8
+
+
+def bare_text(text: Column) -> Column:
+    """``text`` in lower case without punctuation at the end of its words."""
+    return F.lower(F.regexp_replace(text, r"(?<=[^\x20\x09-\x0D])[.,;:!?)\"']+(?![^\x20\x09-\x0D])", ""))
 
 
 def template_text(text: Column) -> Column:
@@ -29,7 +36,7 @@ def template_text(text: Column) -> Column:
     lower case without punctuation at their end.
     """
     named = F.regexp_replace(text, r"(?<=[\p{Ll}0-9,;][\x20\x09-\x0D])\p{Lu}[^\x20\x09-\x0D]*", "<name>")
-    bare = F.lower(F.regexp_replace(named, r"(?<=[^\x20\x09-\x0D])[.,;:!?)\"']+(?![^\x20\x09-\x0D])", ""))
+    bare = bare_text(named)
     numbered = F.regexp_replace(bare, r"(?<![^\x20\x09-\x0D])[-+$€£(#]*[0-9][^\x20\x09-\x0D]*", "<number>")
     units = "|".join(sorted(UNITS, key=len, reverse=True)).replace("$", r"\$")
     with_units = F.regexp_replace(numbered, rf"(?<=<number>[\x20\x09-\x0D])({units})(?![^\x20\x09-\x0D])", "<unit>")
@@ -61,11 +68,11 @@ def benchmark_matches(
     Returns ``doc``, ``copy`` (hash of the text), ``item``, ``cover`` (the share of the item's
     template windows found in the document) and ``changed_slots`` (numbers, names or units that
     differ). A pair counts from ``min_cover`` on, if each value in the item's slots is always
-    replaced by the same value. Items of fewer than ``window`` words match documents that have no
+    replaced by the same value within an occurrence. Items of fewer than ``window`` words match documents that have no
     other words. Texts that are null or without words match nothing; repeated rows count once.
     """
     items = template_windows(benchmark, item_col, item_text_col, window).select(
-        F.col("doc").alias("item"), F.col("copy").alias("item_copy"), _words(F.col("text")).alias("item_words"), "template",
+        F.col("doc").alias("item"), F.col("copy").alias("item_copy"), _words(bare_text(F.col("text"))).alias("item_words"), "template",
         F.size("hashes").alias("n_windows"), F.posexplode_outer("hashes").alias("item_at", "hash"),
     )
     slots = F.expr(f"filter(sequence(item_at + 1, least(item_at + {window}, size(template))), i -> template[i - 1] in ('<number>', '<name>', '<unit>'))")
@@ -78,26 +85,42 @@ def benchmark_matches(
     # An outer explode, as a plain one would compute the windows a second time to look for empty arrays.
     found = template_windows(docs, id_col, text_col, window)
     found = found.select("doc", "copy", "text", F.posexplode_outer("hashes").alias("at", "hash")).join(hashes, "hash", "left_semi")
-    found = found.select("doc", "copy", "at", "hash", F.slice(_words(F.col("text")), F.col("at") + 1, window).alias("here")).distinct()
+    found = found.select("doc", "copy", "at", "hash", F.slice(_words(bare_text(F.col("text"))), F.col("at") + 1, window).alias("here")).distinct()
     pairs = found.join(items, "hash").select(
-        "doc", "copy", "item", "item_copy", "n_windows", "item_at",
+        "doc", "copy", "item", "item_copy", "n_windows", "item_at", (F.col("at") - F.col("item_at")).alias("offset"),
         F.transform("slots", lambda s: F.struct(s["value"].alias("value"), F.get("here", s["at"] - 1).alias("now"))).alias("slots"),
     )
+    return _consistent(pairs, min_cover)
+
+
+def _consistent(pairs: DataFrame, min_cover: float) -> DataFrame:
+    """The pairs with a reading that covers enough of the item and replaces each value by one other.
+
+    A window can stand in an item or document several times with different values, so that not all its
+    places belong to one occurrence. A reading takes the places at one offset between document and item, at
+    offsets near each other (words were added or left out), or all. Of several places of an item's window it
+    takes the one at the offset that most of the item's windows share; one reading prefers unchanged values.
+    """
     pair = ["doc", "copy", "item", "item_copy"]
-    cover = pairs.groupBy(*pair).agg((F.count_distinct("item_at") / F.first("n_windows")).alias("cover"))
-    values = pairs.select(*pair, F.explode("slots").alias("slot")).groupBy(*pair, "slot.value").agg(
-        F.min("slot.now").alias("least"), F.max("slot.now").alias("most"))
-    values = values.groupBy(*pair).agg(
-        F.bool_and(F.col("least").eqNullSafe(F.col("most"))).alias("consistent"), F.count_if(F.col("least") != F.col("value")).alias("changed_slots"))
-    values = values.select(*(F.col(k).alias(f"of_{k}") for k in pair), "consistent", "changed_slots")
-    same = F.lit(True)
-    for k in pair:
-        same = same & F.col(k).eqNullSafe(F.col(f"of_{k}"))
-    return (
-        cover.where(F.col("cover") >= min_cover).join(values, same, "left")
-        .where(F.coalesce("consistent", F.lit(True)))
-        .select("doc", "copy", "item", "cover", F.coalesce("changed_slots", F.lit(0).cast("long")).alias("changed_slots"))
+    places = pairs.repartition(*pair).groupBy(*pair, "item_at", "offset").agg(F.first("n_windows").alias("n_windows"), F.first("slots").alias("slots"))
+    places = places.withColumn("support", F.count(F.lit(1)).over(Window.partitionBy(*pair, "offset")))
+    near = F.floor(F.col("offset") / NEAR)
+    reading = lambda kind, key: F.struct(F.lit(kind).alias("kind"), key.cast("long").alias("key"))
+    unchanged = F.forall("slots", lambda s: s["value"] == s["now"])
+    preferred = F.struct((F.col("reading.kind") == "unchanged") & unchanged, F.col("support"), -F.col("offset"))
+    readings = F.array(
+        reading("all", F.lit(0)), reading("offset", F.col("offset")), reading("near", near), reading("near", near + 1),
+        reading("unchanged", F.lit(0)),
     )
+    places = places.withColumn("reading", F.explode(readings))
+    windows = places.groupBy(*pair, "reading", "item_at").agg(
+        F.first("n_windows").alias("n_windows"), F.max_by("slots", preferred).alias("slots"))
+    read = windows.groupBy(*pair, "reading").agg(
+        (F.count(F.lit(1)) / F.first("n_windows")).alias("cover"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
+    read = read.where((F.col("cover") >= min_cover) & (F.size("slots") == F.size(F.array_distinct("slots.value"))))
+    changed = F.size(F.filter("slots", lambda s: s["value"] != s["now"])).cast("long")
+    best = read.groupBy(*pair).agg(F.max(F.struct("cover", (-changed).alias("kept"))).alias("best"))
+    return best.select("doc", "copy", "item", "best.cover", (-F.col("best.kept")).alias("changed_slots"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:

@@ -77,6 +77,16 @@ def test_changed_questions_are_found_if_their_slots_agree(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [3, 4, 5, 6]
 
 
+def test_items_that_repeat_a_template_are_found(spark):
+    item = "A train travels 60 km in 2 hours. A train travels 80 km in 3 hours. Which train is the faster one of both?"
+    variant = item.replace("60", "50").replace("80", "90").replace(" 3 ", " 4 ")
+    docs = [(1, item), (2, f"{item} Then: {variant}"), (3, variant), (4, variant.replace("Which", "So which") + " " + item.replace("Which", "Now which"))]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r["doc"]: r["changed_slots"] for r in found if r["cover"] == 1} == {1: 0, 2: 0, 3: 3}
+    assert {r["doc"] for r in found} == {1, 2, 3, 4}
+
+
 def test_a_mix_keeps_its_budget_and_limit(spark):
     rows = [(k, "w " * 10, "en", "big" if k < 900 else "small" if k < 990 else None) for k in range(1000)] + [(2000, None, None, "big")]
     mix = mixing.mix_sources(spark.createDataFrame(rows, DOCS), target_entropy=1.0, max_repeats=3.0).collect()

@@ -20,8 +20,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFr
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drops the lines that many documents share; ``n_chars`` follows the text."""
-    cut = line_dedup.drop_repeated_lines(docs, min_docs=LINE_DOCUMENTS)
+    """Drops the lines that many documents share, but for their first place; ``n_chars`` follows the text.
+
+    So one copy of a text with many copies is left for the next stage to keep.
+    """
+    cut = line_dedup.drop_repeated_lines(docs, min_docs=LINE_DOCUMENTS, keep_first=True)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from caseaudit.llm import decontamination, line_dedup, mixing, pii, quality_model, quality_rules, simhash, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -125,6 +126,14 @@ def test_filters_keep_columns_named_like_their_own(spark):
     assert not any("shared" in (r["text"] or "") for r in lines.collect())
 
 
+def test_the_pipeline_keeps_one_of_many_copies(spark):
+    copied = "a text that many documents repeat\nin each of its lines"
+    docs = spark.createDataFrame([(k, copied, "en", "a") for k in range(12)] + [(20, "another text", "en", "a")], DOCS)
+    for stage in (corpus_pipeline.without_repeated_lines, corpus_pipeline.without_near_duplicates):
+        docs = stage(spark, docs, "")
+    assert {r["text"] for r in docs.collect()} >= {copied, "another text"}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mixing.mix_sources(docs).count() == pii.personal_data(docs).count() == quality_rules.judge_quality(docs).count() == 0

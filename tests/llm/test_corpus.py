@@ -88,6 +88,14 @@ def test_items_that_repeat_a_template_are_found(spark):
     assert {r["doc"] for r in found} == {1, 2, 3, 4}
 
 
+def test_short_items_are_found_inside_documents(spark):
+    items = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "42")], "item_id long, text string")
+    docs = [(1, "A quiz page. What is the capital of Peru? Write it down."), (2, "And what is the capital of Chile? Or of any other land?"),
+            (3, "There are 17 of them and 5 more in the other box"), (4, "the answer is 42."), (5, "What is the capital of Peru")]
+    found = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r["doc"], r["item"]): r["changed_slots"] for r in found} == {(1, 1): 0, (2, 1): 1, (4, 2): 0, (5, 1): 0}
+
+
 def test_a_mix_keeps_its_budget_and_limit(spark):
     rows = [(k, "w " * 10, "en", "big" if k < 900 else "small" if k < 990 else None) for k in range(1000)] + [(2000, None, None, "big")]
     mix = mixing.mix_sources(spark.createDataFrame(rows, DOCS), target_entropy=1.0, max_repeats=3.0).collect()

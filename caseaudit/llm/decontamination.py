@@ -117,7 +117,7 @@ def benchmark_matches(
     short = sorted(r["n_words"] for r in items.where(F.col("n_words") < window).select("n_words").distinct().collect())
 
     # An outer explode, as a plain one would compute the windows a second time to look for empty arrays.
-    found = template_windows(docs, id_col, text_col, [window, *short], ["inner", "plain"] if short else ["inner"])
+    found = template_windows(docs, id_col, text_col, [window, *short], ["inner", "none", "plain"] if short else ["inner", "none"])
     found = found.select("doc", "copy", "text", "n_words", F.posexplode_outer("hashes").alias("k", "hash")).join(hashes, "hash", "left_semi")
     found = found.withColumn("at", F.expr("k % n_words"))
     found = found.select("doc", "copy", "at", "hash", F.slice(_words(bare_text(F.col("text"))), F.col("at") + 1, window).alias("here")).distinct()

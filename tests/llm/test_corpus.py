@@ -88,6 +88,13 @@ def test_items_that_repeat_a_template_are_found(spark):
     assert {r["doc"] for r in found} == {1, 2, 3, 4}
 
 
+def test_items_in_capitals_are_found(spark):
+    item = "the boats of Ndonsh, of Paris, and of Rome carry 40 boxes, of which Anna, Eve, and Tom take three home"
+    docs = spark.createDataFrame([(1, item.upper()), (2, "Look: " + item.upper().replace("40", "50"))], "doc_id long, text string")
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r["doc"]: (r["cover"], r["changed_slots"]) for r in found} == {1: (1, 0), 2: (1, 1)}
+
+
 def test_short_items_are_found_inside_documents(spark):
     items = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "42")], "item_id long, text string")
     docs = [(1, "A quiz page. What is the capital of Peru? Write it down."), (2, "And what is the capital of Chile? Or of any other land?"),

@@ -60,7 +60,7 @@ def _words(text: Column) -> Column:
 
 
 def template_windows(docs: DataFrame, id_col: str, text_col: str, lengths: list[int], forms: list[str]) -> DataFrame:
-    """``doc``, ``copy``, ``text``, ``n_words``, ``templates`` (the words of each form) and ``hashes``.
+    """``doc``, ``copy``, ``words`` (without placeholders), ``n_words``, ``templates`` (the words of each form) and ``hashes``.
 
     ``hashes`` has the window that starts at each word, for each of ``lengths`` and in it each of ``forms``.
     Where a text ends before its window does, the hash equals that of no full window. Texts without words are
@@ -83,7 +83,7 @@ def template_windows(docs: DataFrame, id_col: str, text_col: str, lengths: list[
             for part in parts[1:]:
                 window, words = joined(window, F.col(f"{form}_{part}"), words), words + part
             hashes.append(window)
-    return rows.select("doc", "copy", "text", F.size(f"{forms[0]}_1").alias("n_words"), F.array(*forms).alias("templates"), F.concat(*hashes).alias("hashes"))
+    return rows.select("doc", "copy", _words(bare_text(F.col("text"))).alias("words"), F.size(f"{forms[0]}_1").alias("n_words"), F.array(*forms).alias("templates"), F.concat(*hashes).alias("hashes"))
 
 
 def benchmark_matches(
@@ -117,10 +117,10 @@ def benchmark_matches(
     short = sorted(r["n_words"] for r in items.where(F.col("n_words") < window).select("n_words").distinct().collect())
 
     # An outer explode, as a plain one would compute the windows a second time to look for empty arrays.
-    found = template_windows(docs, id_col, text_col, [window, *short], ["inner", "none", "plain"] if short else ["inner", "none"])
-    found = found.select("doc", "copy", "text", "n_words", F.posexplode_outer("hashes").alias("k", "hash")).join(hashes, "hash", "left_semi")
+    found = template_windows(docs, id_col, text_col, [window, *short], FORMS if short else [*NAMES])
+    found = found.select("doc", "copy", "words", "n_words", F.posexplode_outer("hashes").alias("k", "hash")).join(hashes, "hash", "left_semi")
     found = found.withColumn("at", F.expr("k % n_words"))
-    found = found.select("doc", "copy", "at", "hash", F.slice(_words(bare_text(F.col("text"))), F.col("at") + 1, window).alias("here")).distinct()
+    found = found.select("doc", "copy", "at", "hash", F.slice("words", F.col("at") + 1, window).alias("here")).distinct()
     pairs = found.join(items, "hash").select(
         "doc", "copy", "item", "item_copy", "n_windows", "item_at", "form", (F.col("at") - F.col("item_at")).alias("offset"),
         F.transform("slots", lambda s: F.struct(s["value"].alias("value"), F.get("here", s["at"] - 1).alias("now"))).alias("slots"),

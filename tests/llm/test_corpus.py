@@ -95,6 +95,15 @@ def test_items_in_capitals_are_found(spark):
     assert {r["doc"]: (r["cover"], r["changed_slots"]) for r in found} == {1: (1, 0), 2: (1, 1)}
 
 
+def test_names_that_begin_a_sentence_can_change(spark):
+    items = ["Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?", "Tom walks 4 miles to the old school every day"]
+    changed = [t.replace("Tom", "Maria").replace("3", "7") for t in items]
+    docs = [*enumerate(changed), (2, changed[0].replace("Maria buys", "Anna buys")), (3, "THESE ARE ONLY MANY WORDS IN CAPITALS " * 3)]
+    benchmark = spark.createDataFrame([*enumerate(items), (3, "Nine Words With Capitals Are Not Enough For This")], "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc"], r["item"]): (r["cover"], r["changed_slots"]) for r in found} == {(0, 0): (1, 2), (1, 1): (1, 1)}
+
+
 def test_short_items_are_found_inside_documents(spark):
     items = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "42")], "item_id long, text string")
     docs = [(1, "A quiz page. What is the capital of Peru? Write it down."), (2, "And what is the capital of Chile? Or of any other land?"),

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from caseaudit.llm.common import group_starts, texts, whole_groups, work_table
 
-#: Phrases whose hashes are gathered before they are dealt out, and phrases in one automaton.
+#: Phrases whose hashes are gathered before they are dealt out, and most phrases in one automaton.
 CHUNK = 1_000_000
-AUTOMATON = 100_000
+AUTOMATON = 80_000
+#: Characters that Unicode has besides surrogates.
+CHARACTERS = 0x110000 - 0x800
 #: Ranks rows without an id behind all others.
 LAST = np.iinfo(np.int64).max
 
@@ -140,14 +142,22 @@ def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def covered_words(words: list[bytes], phrases: np.ndarray, length: int) -> np.ndarray:
     """Which words lie in an occurrence of the phrases that start at ``phrases``."""
-    ids: dict[bytes, int] = {}
-    codes = np.array([ids.setdefault(w, len(ids)) for w in words], np.uint32)
-    codes += 0x800 * (codes >= 0xD800).astype(np.uint32)  # a character for each different word, surrogates left out
-    text = codes.astype("<u4").tobytes().decode("utf-32-le")
     edges = np.zeros(len(words) + 1, np.int64)
-    for at in range(0, len(phrases), AUTOMATON):
+    most = min(AUTOMATON, (CHARACTERS - 1) // length)
+    for at in range(0, len(phrases), most):
+        starts = phrases[at : at + most]
+        inside = np.zeros(len(words) + 1, np.int64)
+        np.add.at(inside, starts, 1)
+        np.add.at(inside, starts + length, -1)
+        ids: dict[bytes, int] = {}
+        for k in np.flatnonzero(np.cumsum(inside[:-1])):
+            ids.setdefault(words[k], len(ids) + 1)
+        # A character for each different word of these phrases, surrogates left out, and the first one for all other words.
+        codes = np.array([ids.get(w, 0) for w in words], np.uint32)
+        codes += 0x800 * (codes >= 0xD800).astype(np.uint32)
+        text = codes.astype("<u4").tobytes().decode("utf-32-le")
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for start in phrases[at : at + AUTOMATON]:
+        for start in starts:
             automaton.add_word(text[start : start + length])
         automaton.make_automaton()
         last = np.array([end for end, _ in automaton.iter(text)], np.int64)

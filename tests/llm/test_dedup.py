@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -61,6 +62,12 @@ def test_phrases_of_smaller_ids_go(docs, rows):
         assert (r["n_words"], r["n_removed"], r["text"]) == (len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone))
 
 
+def test_phrases_are_found_among_more_words_than_unicode_has_characters():
+    words = [b"%d" % k for k in range(1_200_000)]
+    covered = phrase_dedup.covered_words(words, np.array([5, 1_199_000]), 13)
+    assert np.flatnonzero(covered).tolist() == [*range(5, 18), *range(1_199_000, 1_199_013)]
+
+
 def test_byte_strings_found_twice_go(docs, rows):
     n = 100
     data = {d: (t or "").encode() for d, t in rows}

@@ -6,14 +6,18 @@ import datetime as _dt
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from caseaudit.plans.policy import AuditPolicy
 from caseaudit.plans.publish import MonthlyRunner, upgrade_summary
 from caseaudit.plans.reports import cap_check
+from caseaudit.plans.runlog import audit_log
+from caseaudit.session import new_work_folder
 from caseaudit.sources import schemas
-from caseaudit.sources.store import SAMPLE_KEY, AuditStore, stamp_rows
+from caseaudit.sources.store import SAMPLE_KEY, AuditStore, create_once, stamp_rows
 from caseaudit.sources.tables import Sources
 
 
@@ -100,3 +104,51 @@ def test_upgrade_keeps_new_rows_and_nulls_old_totals(spark):
     new = spark.createDataFrame([(201901, "E1", 2, 2, 1, 0, 0, 0, 5)], schemas.SUMMARY)
     got = sorted(tuple(r) for r in upgrade_summary(old, new).collect())
     assert got == [(201801, "E1", 2, 2, 1, 0, 0, None, None), (201901, "E1", 2, 2, 1, 0, 0, 0, 5)]
+
+
+@pytest.mark.parametrize("broken", ["append_sample", "append_summary", "commit"])
+def test_a_run_that_fails_at_any_write_leaves_nothing_and_can_be_repeated(spark, sf0001, monkeypatch, broken):
+    store = AuditStore(spark, new_work_folder(spark, "test"))
+    runner = MonthlyRunner(Sources(spark, sf0001), store, [201909])
+    write = getattr(store, broken)
+
+    def fail(*args):
+        if broken != "commit":  # all files are there, but the run does not get to its commit
+            write(*args)
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(store, broken, fail)
+    with pytest.raises(OSError):
+        runner.run(201909)
+    assert store.sample().count() == store.summary().count() == 0 and store.months_cut_short() == [201909]
+    monkeypatch.undo()
+    again = runner.run(201909)
+    assert again.status == "committed"
+    assert (store.sample().count(), store.summary().count()) == (again.sample_rows, again.summary_rows)
+    assert sorted(r["status"] for r in audit_log(store.events()).collect()) == ["committed", "failed"]
+
+
+def test_a_name_is_taken_once_however_many_try(spark):
+    folder = new_work_folder(spark, "test")
+    with ThreadPoolExecutor(8) as pool:
+        for k in range(5):
+            won = list(pool.map(lambda who: create_once(spark, f"{folder}/{k}.json", f"{who}"), range(8)))
+            assert sum(won) == 1
+            assert [r[0] for r in spark.read.text(f"{folder}/{k}.json").collect()] == [str(won.index(True))]
+
+
+def test_a_run_checks_the_cap_against_runs_published_meanwhile(spark, sf001, monkeypatch):
+    """Another full draw of the month is committed after the run has checked the cap and written its rows."""
+    src, folder = Sources(spark, sf001), new_work_folder(spark, "test")
+    late, early = (MonthlyRunner(src, AuditStore(spark, folder), [201812], AuditPolicy().with_seed(k)) for k in (1, 2))
+    commit, results = late.store.commit, []
+
+    def overtaken(*args):
+        if not results:
+            results.append(early.run(201812))
+        return commit(*args)
+
+    monkeypatch.setattr(late.store, "commit", overtaken)
+    assert late.run(201812).status == "rejected" and results[0].status == "committed"
+    assert late.store.sample().count() == results[0].sample_rows
+    assert late.store.summary().count() == results[0].summary_rows

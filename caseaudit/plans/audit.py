@@ -3,9 +3,9 @@
 How many cases each stage draws is deterministic and follows from the pool sizes alone
 (:func:`stage_quotas`); which cases are drawn is random but reproducible from the seed. The draw
 ranks all stage pools in one pass (:func:`~caseaudit.operators.sampling.balanced_pick`, trimmed to
-the target before every shuffle) and keeps the first *quota* picks of every stage. The top-up
-ranks the employee's fallback pool once more and, in ``corrected`` mode, removes the cases the
-stages already drew before picking.
+the target before every shuffle) and keeps the first *quota* picks of every stage. Only where that leaves
+an employee's month short does the top-up rank the fallback pool, in ``corrected`` mode without the cases
+that the stages already drew.
 
 ``mode="as_written"`` reproduces the historic procedure instead: regular employees get no top-up
 rows although the summary claims one, and medical employees top up from pools that still hold
@@ -14,7 +14,6 @@ the cases already drawn, with those rows counted as approvals.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from caseaudit.functions.columns import draw_key
 from caseaudit.operators.sampling import DEFAULT_BUCKETS, remove_drawn_copies, top_k_per_group
 from caseaudit.plans.policy import CATEGORIES, MEDICAL, REGULAR, AuditPolicy
 from caseaudit.plans.pools import G, all_candidates, pool_sizes, roster, roster_months
+from caseaudit.session import written_table
 from caseaudit.sources.schemas import CASE_DETAIL_COLUMNS, SAMPLE_COLUMNS, SUMMARY_COUNTS
 from caseaudit.sources.tables import Sources
 
@@ -103,15 +103,13 @@ def summary_from_quotas(quotas: DataFrame, mode: str = "corrected") -> DataFrame
 
 
 class AuditDraw:
-    """The pieces of one audit draw, built lazily from the sources and a policy.
-
-    The sample and the summary read the candidates once. That pass explodes every candidate into
-    the phases it takes part in (its own stage, and the top-up of its owner's fallback pool) and
-    keeps, per (employee-month, phase, pool, claim type), only the first ``2 * target`` rows in
-    draw order, trimmed inside each map task before the shuffle. Everything after that works on
-    this small, bounded set, which is persisted so that the quotas, the stage picks, the removal
-    of drawn cases and the top-up share it. Exact pool sizes (:attr:`sizes`) are a separate
-    aggregation, used only by reports that show them.
+    """The pieces of one audit draw, built from the sources and a policy when they are first asked for.
+
+    One pass over the candidates keeps, per (employee-month, pool, claim type), only the first
+    ``2 * target`` rows in draw order, trimmed inside each map task before the shuffle. This small, bounded
+    set is written to the shared folder, so that the quotas and the stage picks share it, and nothing stays cached. Of the
+    employee-months that the stages leave short, only those with larger pools are read again for the top-up. Exact pool sizes (:attr:`sizes`)
+    are a separate aggregation, used only by reports that show them.
     """
 
     def __init__(self, sources: Sources, policy: AuditPolicy | None = None, buckets: int = DEFAULT_BUCKETS):
@@ -121,10 +119,14 @@ class AuditDraw:
         self.roster = roster(sources.staff)
         self.grid = roster_months(self.roster, self.policy.months)
         self.candidates = self._keyed(all_candidates(sources, self.policy, self.roster))
-        self.sizes = pool_sizes(self.candidates, self.grid)
         self._trimmed: DataFrame | None = None
         self._quotas: DataFrame | None = None
 
+    @property
+    def sizes(self) -> DataFrame:
+        """The exact size of every pool."""
+        return pool_sizes(self.candidates, self.grid)
+
     @property
     def exact_quotas(self) -> DataFrame:
         """The quotas from exact pool sizes, with the exact fallback size U."""
@@ -139,17 +141,12 @@ class AuditDraw:
         compare pool sizes with numbers up to the target, so they come out exact.
         """
         if self._quotas is None:
-            t = self.trimmed
-            stage = F.col("phase") == "stage"
-            capped = t.groupBy(*G).agg(
-                *[F.count_if(stage & (F.col("part") == c)).alias(c) for c in CATEGORIES],
-                F.count_if(F.col("phase") == "top_up").alias("fallback_size"),
-            )
-            sizes = self.grid.join(capped, G, "left").select(
-                *G, "role",
-                *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in [*CATEGORIES, "fallback_size"]],
+            capped = self.trimmed.groupBy(*G).agg(
+                *[F.count_if(F.col("category") == c).alias(c) for c in CATEGORIES], F.max("stratum_rank").alias("deepest"),
             )
-            self._quotas = stage_quotas(sizes, self.policy).persist(StorageLevel.MEMORY_AND_DISK)
+            counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in [*CATEGORIES, "deepest"]]
+            sizes = self.grid.join(capped, G, "left").select(*G, "role", *counts)
+            self._quotas = written_table(stage_quotas(sizes, self.policy), "audit_quotas")
         return self._quotas
 
     def _keyed(self, cands: DataFrame) -> DataFrame:
@@ -176,48 +173,45 @@ class AuditDraw:
                 cond = cond | ((F.col("role") == role) & F.col("category").isin(*cats))
         return cond
 
+    def _strata(self, rows: DataFrame, group_cols: list[str], order_key: str) -> DataFrame:
+        """The first ``2 * target`` candidates of each group and claim type, numbered by ``stratum_rank``."""
+        keys = [*G, *group_cols, "claim_type"]
+        return top_k_per_group(rows, keys, [order_key, "cand_id"], 2 * self.policy.target, "stratum_rank", self.buckets, colocate=G)
+
+    @property
+    def strata(self) -> DataFrame:
+        """Per (employee-month, pool, claim type) the first ``2 * target`` candidates, not computed yet."""
+        drawn = self._role_filter(lambda r: {*self.policy.stage_categories(r), *self.policy.fallback_categories[r]})
+        return self._strata(self.candidates.filter(drawn), ["category"], "stage_key")
+
     @property
     def trimmed(self) -> DataFrame:
-        """Per (employee-month, phase, pool, claim type) the first ``2 * target`` candidates."""
+        """The rows of :attr:`strata`, written once."""
         if self._trimmed is None:
-            p = self.policy
-            phases = F.array(
-                F.when(self._role_filter(p.stage_categories), F.lit("stage")),
-                F.when(self._role_filter(lambda r: p.fallback_categories[r]), F.lit("top_up")),
-            )
-            ex = (
-                self.candidates.select("*", F.explode(phases).alias("phase"))
-                .filter(F.col("phase").isNotNull())
-                .withColumn("part", F.when(F.col("phase") == "stage", F.col("category")).otherwise(F.lit("*")))
-                .withColumn(
-                    "order_key",
-                    F.when(F.col("phase") == "stage", F.col("stage_key")).otherwise(F.col("top_up_key")),
-                )
-            )
-            trimmed = top_k_per_group(
-                ex, [*G, "phase", "part", "claim_type"], ["order_key", "cand_id"], 2 * p.target,
-                "stratum_rank", self.buckets, colocate=G,
-            )
-            self._trimmed = trimmed.persist(StorageLevel.MEMORY_AND_DISK)
+            self._trimmed = written_table(self.strata, "audit_candidates")
         return self._trimmed
 
-    def release(self) -> None:
-        """Drop the persisted intermediate tables."""
-        if self._quotas is not None:
-            self._quotas.unpersist()
-            self._quotas = None
-        if self._trimmed is not None:
-            self._trimmed.unpersist()
-            self._trimmed = None
+    def fallback_strata(self, short: DataFrame) -> DataFrame:
+        """Per claim type the first candidates of the fallback pools of the employee-months in ``short``.
+
+        Where no stratum was trimmed, the trimmed set still has all candidates. Only other employee-months are
+        read from the sources again; their months are few and known before the plan is made.
+        """
+        fallback = self._role_filter(lambda r: self.policy.fallback_categories[r])
+        trimmed = F.col("deepest") >= 2 * self.policy.target
+        rows = self.trimmed.drop("stratum_rank").join(short.filter(~trimmed).select(*G), G, "left_semi")
+        again = short.filter(trimmed).select(*G)
+        if months := [r[0] for r in again.select("audit_month").distinct().collect()]:
+            reread = self.candidates.filter(F.col("audit_month").isin(months)).join(again, G, "left_semi")
+            rows = rows.unionByName(reread.select(*rows.columns))
+        return self._strata(rows.filter(fallback), [], "top_up_key")
 
     # Stages 1 to 5 ---------------------------------------------------------------------------
 
     def stage_picks(self, stages: tuple[str, ...] = CATEGORIES) -> DataFrame:
         """Rows drawn by the fixed and approval stages, with ``stage`` and ``pick_no``."""
         p = self.policy
-        rows = self.trimmed.filter(
-            (F.col("phase") == "stage") & (F.col("stratum_rank") <= p.target) & F.col("category").isin(*stages)
-        )
+        rows = self.trimmed.filter((F.col("stratum_rank") <= p.target) & F.col("category").isin(*stages))
         w = Window.partitionBy(*G, "category").orderBy("stratum_rank", "stage_pick_key", "cand_id")
         ranked = rows.withColumn("pick_no", F.row_number().over(w)).filter(F.col("pick_no") <= p.target)
         quota = F.lit(0)
@@ -233,7 +227,8 @@ class AuditDraw:
         p = self.policy
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
-        fb = self.trimmed.filter(F.col("phase") == "top_up")
+        short = F.col("q_top_up") > 0 if mode == "corrected" else (F.col("gap") > 0) & (F.col("role") == MEDICAL)
+        fb = self.fallback_strata(self.quotas.filter(short))
         if mode == "corrected":
             # The first 2 * target rows of a stratum contain the first `target` rows left after
             # removing at most `target` drawn cases, so trimming before the removal is exact.
@@ -246,7 +241,7 @@ class AuditDraw:
             remaining = remaining.withColumn("stratum_rank", F.row_number().over(w))
             bound = F.col("q_top_up")
         else:
-            remaining = fb.filter(F.col("role") == MEDICAL)
+            remaining = fb
             bound = F.when(F.col("gap") > 0, _least(F.col("gap"), F.col("fallback_size"))).otherwise(F.lit(0))
         remaining = remaining.filter(F.col("stratum_rank") <= p.target)
         w = Window.partitionBy(*G).orderBy("stratum_rank", "top_up_pick_key", "cand_id")

@@ -106,24 +106,28 @@ def pool_sizes_query(spark, location):
 # The draw ---------------------------------------------------------------------------------------
 
 
-def audit_sample_query(spark, location):
-    """The corrected audit draw for 2018-2019, written partitioned by audit month and read back."""
-    d = _draw(spark, location)
+def _publish_sample(spark, draw: AuditDraw) -> DataFrame:
     folder = new_work_folder(spark, "audit_sample")
     # One file per month: a month holds at most target x roster rows.
-    sample = d.sample("corrected").repartition("audit_month")
+    sample = draw.sample("corrected").repartition("audit_month")
     sample.write.mode("errorifexists").partitionBy("audit_month").parquet(folder)
     return spark.read.schema(schemas.SAMPLE).parquet(folder).select(*schemas.SAMPLE_COLUMNS)
 
 
+def audit_sample_query(spark, location):
+    """The corrected audit draw for 2018-2019, written partitioned by audit month and read back."""
+    return _publish_sample(spark, _draw(spark, location))
+
+
 def audit_sample_as_written_query(spark, location):
     return _draw(spark, location).sample("as_written")
 
 
 def audit_summary_query(spark, location):
     """Publish the sample, then the summary as the sign that it is complete."""
-    audit_sample_query(spark, location)
-    return _publish_wide(spark, _draw(spark, location).summary("corrected"), "audit_summary")
+    draw = _draw(spark, location)
+    _publish_sample(spark, draw)
+    return _publish_wide(spark, draw.summary("corrected"), "audit_summary")
 
 
 def audit_summary_as_written_query(spark, location):

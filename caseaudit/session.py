@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "caseaudit") -> SparkSession:
@@ -53,3 +53,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/caseaudit/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder under the checkpoint folder, and read back.
+
+    Unlike a cached table it needs no release, and a lost executor costs no recomputation.
+    """
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,8 +20,7 @@ G = ("audit_month", "employee")
 @pytest.fixture(scope="module")
 def draw(spark, sf001):
     d = AuditDraw(Sources(spark, sf001))
-    yield d
-    d.release()
+    return d
 
 
 @pytest.fixture(scope="module")
@@ -99,14 +98,12 @@ def test_corrected_top_up_never_repeats_a_candidate(sample_rows, pools, draw):
 def test_same_seed_same_rows_and_partitioning_does_not_matter(spark, sf001, sample_rows):
     other = AuditDraw(Sources(spark, sf001), buckets=1)
     again = other.sample().collect()
-    other.release()
     assert Counter(tuple(r) for r in again) == Counter(tuple(r) for r in sample_rows)
 
 
 def test_another_seed_draws_other_rows_with_the_same_counts(spark, sf001, sample_rows):
     other = AuditDraw(Sources(spark, sf001), AuditPolicy().with_seed(7))
     rows = other.sample().collect()
-    other.release()
     assert Counter((r["audit_month"], r["employee"], r["stage"]) for r in rows) == Counter(
         (r["audit_month"], r["employee"], r["stage"]) for r in sample_rows
     )
@@ -129,7 +126,7 @@ def test_as_written_top_up_only_for_medical_employees(draw):
 
 
 def test_plan_has_no_python_udf_and_trims_before_shuffles(draw):
-    plan = draw.trimmed._jdf.queryExecution().executedPlan().toString()
+    plan = draw.strata._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     full = draw.sample()._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in full and "ArrowEvalPython" not in full

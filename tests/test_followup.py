@@ -49,7 +49,6 @@ def test_chances_add_up_to_the_cases_drawn(src):
         drawn[r["employee"], r["stage"]] += 1
     for r in draw_chances(draw).collect():
         expected[r["employee"], r["stage"]] += r["expected"]
-    draw.release()
     assert {k: n for k, n in expected.items() if n} == pytest.approx(dict(drawn))
 
 

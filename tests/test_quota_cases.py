@@ -21,6 +21,7 @@ CASES = [
     ("H6", "medical", (3, 3, 2, 2, 3), (2, 1, 0, 0, 2), 5, 5, 5),
     ("H7", "medical", (1, 0, 0, 0, 0), (1, 0, 0, 0, 0), 2, 2, 1),
     ("H8", "medical", (0, 0, 3, 4, 1), (0, 0, 0, 0, 1), 5, 5, 5),
+    ("H9", "regular", (30, 0, 0, 0, 0), (2, 0, 0, 0, 0), 2, 3, 5),  # more than the draw keeps of one claim type
 ]
 STAGES = ["fast_track", "refusal", "second_hand", "approval", "medical"]
 
@@ -31,8 +32,7 @@ def draw(spark):
     for key, role, pools, *_ in CASES:
         b.pools(key, role, *pools)
     d = AuditDraw(Sources(spark, b.write(spark)), AuditPolicy().for_month(201909))
-    yield d
-    d.release()
+    return d
 
 
 @pytest.mark.parametrize("case", CASES, ids=[c[0] for c in CASES])
@@ -48,6 +48,12 @@ def test_quota_case(draw, case):
     assert summary[key]["total"] == aw_total
     corr_summary = {r["employee"]: r for r in draw.summary("corrected").collect()}
     assert corr_summary[key]["total"] == corr_rows
+    assert len({(r["payment_request_id"], r["component_id"], r["medical_decision_id"]) for r in corrected}) == corr_rows
     if key == "H7":
         # The historic top-up draws from pools that still hold the drawn case: a repeat.
         assert max(Counter(r["payment_request_id"] for r in as_written).values()) == 2
+
+
+def test_a_draw_leaves_nothing_cached(draw, spark):
+    assert draw.sample().count() and draw.summary().count()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

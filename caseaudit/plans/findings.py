@@ -1,7 +1,8 @@
 """Findings about single claims, for auditors to look into beside the drawn cases.
 
 They show payouts made against a medical refusal, payouts split to stay under the limit for
-approving alone, and components that the dashboard, and with it the audit, misses or misplaces.
+approving alone, payouts approved in a circle or by people who were not employed, refusals that were
+reversed, and components that the dashboard, and with it the audit, misses or misplaces.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from caseaudit.functions.columns import normalize_key
 from caseaudit.plans.policy import AuditPolicy
 from caseaudit.plans.pools import is_paid
+from caseaudit.session import written_table
 from caseaudit.sources.schemas import AMOUNT
 from caseaudit.sources.tables import Sources
 
@@ -82,3 +84,85 @@ def dashboard_gaps(sources: Sources) -> DataFrame:
         .select("component_id", "component_status", "registration_user_code", finding.alias("finding"))
         .filter(F.col("finding").isNotNull())
     )
+
+
+def _reachable(steps: DataFrame) -> DataFrame:
+    """All (claim, from, to) that a chain of one or more steps leads to.
+
+    Each round doubles the length of the chains, and their number on a claim is bounded by its
+    employees. Steps that can't lie on a circle, as nobody leads there or on from there, are left out first.
+    """
+    arrivals = steps.select("claim_no", F.col("to").alias("from"))
+    departures = steps.select("claim_no", F.col("from").alias("to"))
+    found = written_table(
+        steps.join(arrivals.distinct(), ["claim_no", "from"], "left_semi").join(departures.distinct(), ["claim_no", "to"], "left_semi")
+        .select("claim_no", "from", "to"), "approval_steps",
+    )
+    known, last = found.count(), -1
+    while known > last:
+        onward = found.select("claim_no", F.col("from").alias("to"), F.col("to").alias("end"))
+        longer = found.join(onward, ["claim_no", "to"]).select("claim_no", "from", F.col("end").alias("to"))
+        found = written_table(found.unionByName(longer).distinct(), "approval_steps")
+        known, last = found.count(), known
+    return found
+
+
+def approval_rings(sources: Sources) -> DataFrame:
+    """Employees who approve each other's payment requests on one claim, directly or through others."""
+    requests = sources.payments.select(
+        "claim_no", normalize_key("payment_registrar").alias("from"), normalize_key("payment_approver").alias("to"), "payment_request_id",
+    ).filter(F.col("from") != F.col("to"))
+    chains = _reachable(requests.select("claim_no", "from", "to").distinct())
+    back = chains.select("claim_no", F.col("to").alias("from"), F.col("from").alias("to"))
+    members = chains.join(back, ["claim_no", "from", "to"], "left_semi").groupBy("claim_no", F.col("from").alias("employee")).agg(
+        F.min("to").alias("ring"), F.count(F.lit(1)).alias("members")
+    )
+    members = written_table(members, "approval_rings")
+    by_registrar = members.select("claim_no", F.col("employee").alias("from"), "ring", "members")
+    by_approver = members.select("claim_no", F.col("employee").alias("to"), "ring")
+    inside = requests.join(by_registrar, ["claim_no", "from"]).join(by_approver, ["claim_no", "ring", "to"])
+    parts = F.explode(F.array(
+        F.struct(F.col("from").alias("employee"), F.col("payment_request_id").alias("registered"), F.lit(None).cast("bigint").alias("approved")),
+        F.struct(F.col("to").alias("employee"), F.lit(None).cast("bigint").alias("registered"), F.col("payment_request_id").alias("approved")),
+    ))
+    return inside.select("claim_no", "ring", "members", parts.alias("part")).groupBy("claim_no", "ring", "part.employee", "members").agg(
+        F.count_distinct("part.registered").alias("registered"), F.count_distinct("part.approved").alias("approved")
+    ).select("claim_no", "ring", "employee", "members", "registered", "approved")
+
+
+def payouts_outside_employment(sources: Sources) -> DataFrame:
+    """Payouts that were registered or approved under the code of someone not employed on that day."""
+    spells = sources.staff.groupBy(normalize_key("corporate_key").alias("employee")).agg(
+        F.collect_list(F.struct("hired_on", "left_on")).alias("spells"), F.min("hired_on").alias("first_hired")
+    )
+    parts = F.explode(F.array(*[
+        F.struct(F.lit(part).alias("part"), normalize_key(code).alias("employee"))
+        for part, code in (("registrar", "payment_registrar"), ("approver", "payment_approver"))
+    ]))
+    paid = _paid(sources.payments).filter(F.col("decision_date").isNotNull())
+    named = paid.select("payment_request_id", "decision_date", "payout_amount", parts.alias("by")).select("payment_request_id", "by.*", "decision_date", "payout_amount")
+    day = F.col("decision_date")
+    employed = F.exists("spells", lambda s: (s["hired_on"] <= day) & (s["left_on"].isNull() | (s["left_on"] >= day)))
+    reason = F.when(F.col("first_hired").isNull(), "unknown").when(F.col("first_hired") > day, "not_hired").otherwise("left")
+    found = named.filter(F.col("employee").isNotNull()).join(spells, "employee", "left").filter(F.col("spells").isNull() | ~employed)
+    return found.select("payment_request_id", "part", "employee", "decision_date", "payout_amount", reason.alias("reason")).distinct()
+
+
+def reversed_refusals(sources: Sources) -> DataFrame:
+    """Components that were refused and paid out on a later day, with the latest such refusal.
+
+    Decisions are first reduced to one row per component, status and day, so a component has few however
+    often its rows repeat.
+    """
+    status = normalize_key("component_status")
+    days = sources.dashboard.filter(F.col("decision_date").isNotNull() & status.isin("REFUSED", "PAIDOUT")).groupBy(
+        "component_id", status.alias("status"), "decision_date"
+    ).agg(F.min(normalize_key("decided_by")).alias("by"))
+    component = Window.partitionBy("component_id")
+    day, paid, refused = F.col("decision_date"), F.col("status") == "PAIDOUT", F.col("status") == "REFUSED"
+    known = days.withColumn("last_paid", F.max(F.when(paid, day)).over(component))
+    known = known.withColumn("refused_on", F.max(F.when(refused & (day < F.col("last_paid")), day)).over(component))
+    return known.filter(F.col("refused_on").isNotNull()).groupBy("component_id", "refused_on").agg(
+        F.min(F.when(refused & (day == F.col("refused_on")), F.col("by"))).alias("refused_by"),
+        F.min(F.when(paid & (day > F.col("refused_on")), day)).alias("paid_on"),
+    ).select("component_id", "refused_on", "refused_by", "paid_on")

@@ -74,6 +74,32 @@ def draw_chances(draw: AuditDraw) -> DataFrame:
     )
 
 
+def error_estimate(draw: AuditDraw, faulty: Column) -> DataFrame:
+    """The share of faulty cases among each stage's candidates, estimated from the drawn ones.
+
+    ``faulty`` tells of a drawn case whether the auditors found a fault. A case stands for one over its chance
+    of being drawn candidates, so the draw's preference for rare claim types and small pools is undone. The
+    standard error is that of a weighted mean of cases drawn independently of each other; cases that were sure to
+    be drawn add nothing to it.
+    """
+    chances = draw_chances(draw).filter("chance > 0")
+    stages = chances.groupBy("stage").agg(F.sum("candidates").alias("candidates"))
+    keys = [*G, "stage", "claim_type"]
+    odds = chances.select(*[F.col(k).alias(f"of_{k}") for k in keys], "chance")
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys])
+    cases = draw.stage_picks().select(*keys, F.coalesce(faulty, F.lit(False)).cast("double").alias("faulty")).join(odds, same)
+    sums = cases.withColumn("weight", 1 / F.col("chance")).groupBy("stage").agg(
+        F.count(F.lit(1)).alias("drawn"), (F.sum(F.col("faulty") * F.col("weight")) / F.sum("weight")).alias("faulty_share"),
+        F.sum("weight").alias("total"), *[
+            F.sum((1 - F.col("chance")) * F.col("weight") ** 2 * of).alias(name)
+            for name, of in (("spread_faulty", F.col("faulty")), ("spread_sound", 1 - F.col("faulty")))
+        ],
+    )
+    share = F.col("faulty_share")
+    variance = F.col("spread_faulty") * (1 - share) ** 2 + F.col("spread_sound") * share**2
+    return stages.join(sums, "stage").select("stage", "candidates", "drawn", "faulty_share", (F.sqrt(variance) / F.col("total")).alias("standard_error"))
+
+
 def stage_history(summary: DataFrame) -> DataFrame:
     """Each stage's share of an employee's cases in the months before, from the count summary."""
     before = Window.partitionBy("employee").orderBy("audit_month").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,9 +14,10 @@ while the set of employees changes.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseaudit.functions.columns import month_key, normalize_key
@@ -156,6 +157,40 @@ def feed_medical_opinions(medical_decisions: DataFrame) -> DataFrame:
     )
 
 
+#: Ages of open work in days, by the name under which the feed counts them.
+OPEN_AGES = {"open up to 30 days": (0, 30), "open 31-90 days": (31, 90), "open over 90 days": (91, None)}
+
+
+def feed_open_components(sources: Sources, first: _dt.date = _dt.date(2018, 1, 5), weeks: int = 104) -> DataFrame:
+    """Components each employee had open on every weekly report date, by age.
+
+    A component is open from its registration until the day before its first decision. It adds one to its
+    count in the week in which it reaches an age and takes it away when it leaves, so it gives a few rows, not one
+    for every week that it was open. The counts are then carried forward from week to week.
+    """
+    decided = sources.dashboard.groupBy("component_id").agg(F.min("decision_date").alias("decided_on"))
+    components = sources.components.select(
+        "component_id", normalize_key("registration_user_code").alias("employee"), F.to_date("registered_at").alias("since")
+    ).filter(F.col("employee").isNotNull() & F.col("since").isNotNull())
+    # Weeks are numbered from 0. Where an age begins between two report dates, the later one counts it first.
+    week_from = lambda day: F.greatest(F.lit(0), F.ceil(F.date_diff(day, F.lit(first)) / 7)).cast("int")
+    end = F.when(F.col("decided_on").isNull(), weeks).otherwise(week_from(F.col("decided_on")))
+    changes = []
+    for aspect, (low, high) in OPEN_AGES.items():
+        start = week_from(F.date_add("since", low))
+        stop = end if high is None else F.least(end, week_from(F.date_add("since", high + 1)))
+        stop = F.least(stop, F.lit(weeks))
+        changes += [F.when(start < stop, F.struct(F.lit(aspect).alias("aspect"), w.alias("week"), F.lit(n).alias("n"))) for w, n in ((start, 1), (stop, -1))]
+    counted = components.join(decided, "component_id").select("employee", F.explode(F.array_compact(F.array(*changes))).alias("change"))
+    totals = counted.groupBy("employee", "change.aspect", "change.week").agg(F.sum("change.n").alias("n"))
+    by_week = Window.partitionBy("employee", "aspect").orderBy("week")
+    carried = totals.select(
+        "employee", "aspect", "week", F.sum("n").over(by_week).alias("volume"), F.lead("week", 1, weeks).over(by_week).alias("until")
+    ).filter((F.col("volume") > 0) & (F.col("week") < F.col("until")))
+    dated = carried.select("employee", "aspect", "volume", F.explode(F.sequence("week", F.col("until") - 1)).alias("week"))
+    return dated.select(F.date_add(F.lit(first), F.col("week") * 7).alias("report_date"), "employee", "aspect", "volume", F.lit("open").alias("category"))
+
+
 def claims_feeds(sources: Sources) -> DataFrame:
     return consolidate_metrics(
         [

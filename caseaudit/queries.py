@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseaudit.functions.columns import normalize_key
 from caseaudit.operators.pivot import PivotKeyError
 from caseaudit.plans import findings, followup, quality, reports, runlog, workload
 from caseaudit.plans.audit import AuditDraw
@@ -234,6 +235,23 @@ def dashboard_gaps_query(spark, location):
     return findings.dashboard_gaps(_sources(spark, location))
 
 
+def approval_rings_query(spark, location):
+    return findings.approval_rings(_sources(spark, location))
+
+
+def payouts_outside_employment_query(spark, location):
+    return findings.payouts_outside_employment(_sources(spark, location))
+
+
+def reversed_refusals_query(spark, location):
+    return findings.reversed_refusals(_sources(spark, location))
+
+
+def audit_error_estimate_query(spark, location):
+    """The estimate if auditors found a fault in each drawn case whose claim was reopened."""
+    return followup.error_estimate(_draw(spark, location), normalize_key("claim_status") == "REOPENED")
+
+
 # Publishing ---------------------------------------------------------------------------------------
 
 
@@ -394,6 +412,10 @@ def feed_payment_requests_query(spark, location):
     return workload.feed_payment_requests(_sources(spark, location).payments)
 
 
+def feed_open_components_query(spark, location):
+    return workload.feed_open_components(_sources(spark, location))
+
+
 def feed_medical_opinions_query(spark, location):
     return workload.feed_medical_opinions(_sources(spark, location).medical_decisions)
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseaudit.plans.audit import AuditDraw
-from caseaudit.plans.followup import case_files, draw_chances, stage_history
+from caseaudit.plans.followup import case_files, draw_chances, error_estimate, stage_history
 from caseaudit.plans.policy import AuditPolicy
 from caseaudit.sources.tables import Sources
 from tests.builders import TableBuilder
@@ -80,3 +81,14 @@ def test_history_counts_only_earlier_months(spark):
     assert rows[201802, "fast_track"] == (1, 1, 1.0)
     assert rows[201803, "fast_track"] == (3, 4, 0.75)
     assert rows[201803, "approval"] == (0, 4, 0.0)
+
+
+def test_the_estimated_share_of_faulty_cases_undoes_the_draws_preferences(spark):
+    """Made-up findings: payouts of type life are faulty, 5 of each employee's 7, though they are a third of the drawn ones."""
+    b = TableBuilder()
+    for k in range(60):
+        b.pools(f"E{k}", "regular", f=7, r=0, s=0, a=0, m=0)
+    _retyped(b, "payments", ["life", "life", "health", "life", None, "life", "life"] * 60)
+    rows = error_estimate(AuditDraw(Sources(spark, b.write(spark)), AuditPolicy().for_month(201909)), F.col("claim_type") == "life").collect()
+    assert [(r["stage"], r["candidates"], r["drawn"]) for r in rows] == [("fast_track", 420, 120)]
+    assert abs(rows[0]["faulty_share"] - 5 / 7) < 0.1 and 0 < rows[0]["standard_error"] < 0.1

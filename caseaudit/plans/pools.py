@@ -189,16 +189,17 @@ def medical_lineage_rows(
     claims: DataFrame,
     dashboard: DataFrame,
     policy: AuditPolicy | None = None,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every opinion linked to its component, contract, claim and dashboard rows (inner joins).
 
     The opinion, component and dashboard joins share the key ``component_id``, so they run on
     one hash partitioning; the contract and claim joins follow. ``claims`` only proves that the
     claim exists (a semi join). With ``policy`` only opinions dated in its period are joined.
-    The result also carries the dashboard row's ``component_registrar``.
+    The result also carries the dashboard row's ``component_registrar``, and the opinion's ``extra`` columns.
     """
     md = medical_decisions.select(
-        "medical_decision_id", "component_id", "medical_opinion_date", "opinion_user_code", "medical_decision"
+        "medical_decision_id", "component_id", "medical_opinion_date", "opinion_user_code", "medical_decision", *extra
     )
     if policy is not None:
         md = md.filter(in_period("medical_opinion_date", policy))
@@ -220,7 +221,7 @@ def medical_lineage(sources: Sources) -> DataFrame:
     ).select(*LINEAGE_COLUMNS)
 
 
-def medical_candidates(lineage: DataFrame, policy: AuditPolicy) -> DataFrame:
+def medical_candidates(lineage: DataFrame, policy: AuditPolicy, extra: tuple[str, ...] = ()) -> DataFrame:
     """Independent opinions in the period: the author did not register the component."""
     author = normalize_key("opinion_user_code")
     rows = lineage.filter(in_period("medical_opinion_date", policy)).filter(
@@ -242,6 +243,7 @@ def medical_candidates(lineage: DataFrame, policy: AuditPolicy) -> DataFrame:
         _null_long().alias("payment_request_id"),
         F.col("component_id"),
         F.col("medical_decision_id"),
+        *extra,
     )
 
 

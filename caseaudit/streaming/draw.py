@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import heapq
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import reduce
 
 import pandas as pd
@@ -53,9 +54,10 @@ class StreamedDraw(AuditDraw):
         """The candidates of three streams, with the time at which each row arrived.
 
         Opinions have no such time and count from their date. They are linked to the tables as these stand. Time moves on
-        with the slowest stream; ``delay`` is how far rows of one stream can be out of order.
+        with the slowest stream, by its rows that can be candidates in any month; ``delay`` is how far rows of one
+        stream can be out of order.
         """
-        src, p = self.sources, self.policy
+        src, p = self.sources, replace(self.policy, period_start=_dt.date(1900, 1, 1), period_end=_dt.date(9999, 12, 31))
         arrived = lambda df, at: df.withColumn(ARRIVED, F.col(at).cast("timestamp")).withWatermark(ARRIVED, delay)
         lineage = medical_lineage_rows(arrived(opinions, "medical_opinion_date"), src.components, src.contracts, src.claims, src.dashboard, p, (ARRIVED,))
         found = reduce(DataFrame.unionByName, [

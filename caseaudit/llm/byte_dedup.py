@@ -1,8 +1,9 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
 A string's smallest hash of 128 bytes in a row is its key, so equal strings share one wherever they
-stand. Neighbouring strings with their key in one place form a run. Runs whose key recurs are gathered by key, equal ones
-once with their number, and where they differ searched by a Burrows-Wheeler transform.
+stand. Neighbouring strings with one key form a run. Runs whose key recurs are gathered by key, equal ones
+once with their number, and where they differ searched by a Burrows-Wheeler transform. Where very many differ
+under one key, each of their strings is counted by its hash instead, so that no task gets them all.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ GRAM = 128
 #: Starts of strings that are searched for runs at once.
 PIECE = 1 << 20
 PLACE_BITS = np.uint64(21)
-_ODD = 0x9E3779B97F4A7C15
+#: Different runs of one key that are searched together; strings of more are counted by hash.
+TOGETHER = 1_000
+_ODD, _ODD_2 = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64)
 
 
@@ -33,8 +36,19 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
-def runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """(first start, last start + 1, key, hash of the run's bytes) of all strings of ``length`` bytes."""
+def _window_sums(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, odd: int) -> np.ndarray:
+    """A hash of the bytes from each of ``starts`` to its end."""
+    powers, back = (np.cumprod(np.full(len(codes), p, np.uint64)) for p in (odd, pow(odd, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers)])
+    return ((sums[ends] - sums[starts]) * back[starts]).view(np.int64)
+
+
+def runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(first start, last start + 1, key, hash of the run's bytes, whether it can repeat itself) of all strings of ``length`` bytes.
+
+    Strings whose key has one place differ. A run goes on where its key has a next place, as in a text of one character,
+    but not for longer than a key stays in sight, so it has at most about two strings' bytes.
+    """
     gram = 1 << (min(GRAM, length).bit_length() - 1)
     for at in range(0, len(text) - length + 1, PIECE):
         codes = _CODES[np.frombuffer(text[at : at + PIECE + length - 1], np.uint8)]
@@ -43,15 +57,21 @@ def runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
             hashes = hashes[:-size] * np.uint64(power) + hashes[size:]
             size, power = 2 * size, power * power % (1 << 64)
         hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        # With its place as the lower bits the leftmost of equal hashes wins, and each run has one place.
+        # With its place as the lower bits the leftmost of equal hashes wins.
         placed = (hashes >> PLACE_BITS << PLACE_BITS) + np.arange(len(hashes), dtype=np.uint64)
-        keys = _least(placed, length - gram + 1)
+        sight = length - gram + 1
+        placed = _least(placed, sight)
+        keys, places = (placed >> PLACE_BITS).astype(np.int64), group_starts(placed)
         starts = group_starts(keys)
         ends = np.append(starts[1:], len(keys))
-        powers, back = (np.cumprod(np.full(len(codes), p, np.uint64)) for p in (_ODD, pow(_ODD, -1, 1 << 64)))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers)])
-        contents = (sums[ends + length - 1] - sums[starts]) * back[starts]
-        yield from zip((starts + at).tolist(), (ends + at).tolist(), (keys[starts] >> PLACE_BITS).astype(np.int64).tolist(), contents.view(np.int64).tolist())
+        if (ends - starts).max() > sight:
+            pieces = -(-(ends - starts) // sight)
+            within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            starts = np.repeat(starts, pieces) + within * sight
+            ends = np.append(starts[1:], len(keys))
+        again = np.searchsorted(places, ends) - np.searchsorted(places, starts, "right") > 0
+        contents = _window_sums(codes, starts, ends + length - 1, _ODD)
+        yield from zip((starts + at).tolist(), (ends + at).tolist(), keys[starts].tolist(), contents.tolist(), again.astype(np.int64).tolist())
 
 
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -127,6 +147,28 @@ def _searched(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         yield from pa.table({"key": table["key"], "content": table["content"], "bits": bits}).to_batches()
 
 
+def _strings(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A row for each string of each run, with two hashes of it."""
+    for batch in batches:
+        for key, content, number, text in zip(*(batch[c] for c in ("key", "content", "number", "bytes"))):
+            codes = _CODES[np.frombuffer(text.as_buffer(), np.uint8)]
+            at = np.arange(len(codes) - length + 1)
+            same = [pa.array(np.full(len(at), x.as_py(), np.int64)) for x in (key, content, number)]
+            hashes = [pa.array(_window_sums(codes, at, at + length, odd)) for odd in (_ODD, _ODD_2)]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(at), *hashes], ["key", "content", "number", "at", "h1", "h2"])
+
+
+def _as_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run, a bit for each of its starts, 1 for those in ``at``."""
+    for batch in batches:
+        bits = []
+        for size, at in zip(batch["size"].to_numpy(), batch["at"]):
+            marks = np.zeros(size, bool)
+            marks[at.values.to_numpy()] = True
+            bits.append(np.packbits(marks).tobytes())
+        yield pa.RecordBatch.from_arrays([batch["key"], batch["content"], pa.array(bits, pa.binary())], ["key", "content", "bits"])
+
+
 def _cut(text: bytes, found: list[dict] | None, length: int) -> tuple[int, int, int, bytes]:
     """Number of bytes, of bytes removed and of spans removed, and what stays."""
     if not found:
@@ -155,7 +197,7 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     """
     rows = texts(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
     kind = rows.schema["doc"].dataType.simpleString()
-    names = ["doc", "copy", "low", "high", "key", "content"]
+    names = ["doc", "copy", "low", "high", "key", "content", "again"]
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,20 +208,34 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
                     row, *columns = (pa.array(c, pa.int64()) for c in zip(*found))
                     yield pa.RecordBatch.from_arrays([part["doc"].take(row), part["copy"].take(row), *columns], names)
 
-    all_runs = work_table(rows.mapInArrow(find, f"doc {kind}, copy long, low long, high long, key long, content long"), "byte-runs").distinct()
-    different = all_runs.groupBy("key", "content").agg(F.count(F.lit(1)).alias("number"), F.min(F.struct("doc", "copy", "low", "high")).alias("first"))
-    counts = different.groupBy("key").agg(F.sum("number").alias("all"), F.count(F.lit(1)).alias("contents")).where("all > 1")
+    all_runs = work_table(rows.mapInArrow(find, f"doc {kind}, copy long, low long, high long, key long, content long, again long"), "byte-runs").distinct()
+    different = all_runs.groupBy("key", "content").agg(
+        F.count(F.lit(1)).alias("number"), F.min(F.struct("doc", "copy", "low", "high")).alias("first"), F.max("again").alias("again"))
+    counts = different.groupBy("key").agg(F.sum("number").alias("all"), F.count(F.lit(1)).alias("contents"), F.max("again").alias("any_again"))
+    counts = counts.where("all > 1 or any_again = 1").drop("any_again")
     chosen = work_table(different.join(counts, "key"), "recurring-runs")
     # A key with one content that occurs more than once needs no search: all its strings are repeated.
-    same = chosen.where("contents = 1").select("key", "content", F.lit(None).cast("binary").alias("bits"))
-    chosen = chosen.where("contents > 1")
+    same = chosen.where("contents = 1 and all > 1").select("key", "content", F.lit(None).cast("binary").alias("bits"))
+    chosen = chosen.where("contents > 1 or all = 1")
 
-    wanted = chosen.groupBy("first.doc", "first.copy").agg(F.collect_list(F.struct("key", "content", "number", "first.low", "first.high")).alias("runs"))
+    wanted = chosen.groupBy("first.doc", "first.copy").agg(F.collect_list(F.struct("key", "content", "number", "contents", "first.low", "first.high")).alias("runs"))
     wanted = wanted.toDF("of_doc", "of_copy", "runs")
     here = F.col("doc").eqNullSafe(F.col("of_doc")) & (F.col("copy") == F.col("of_copy"))
-    cut_out = F.expr(f"transform(runs, r -> struct(r.key, r.content, r.number, substring(text, cast(r.low + 1 as int), cast(r.high - r.low + {length - 1} as int)) as bytes))")
+    cut_out = F.expr(f"transform(runs, r -> struct(r.key, r.content, r.number, r.contents, substring(text, cast(r.low + 1 as int), cast(r.high - r.low + {length - 1} as int)) as bytes))")
     parts = rows.join(wanted, here).select(F.explode_outer(cut_out).alias("run")).select("run.*")
-    found = parts.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _searched(b, length), "key long, content long, bits binary")
+    if chosen.where(F.col("contents") > TOGETHER).isEmpty():
+        few, many = parts, None
+    else:
+        parts = work_table(parts, "run-bytes")
+        few, many = parts.where(F.col("contents") <= TOGETHER), parts.where(F.col("contents") > TOGETHER)
+    found = few.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _searched(b, length), "key long, content long, bits binary")
+    if many:
+        many = many.dropDuplicates(["key", "content"])
+        strings = work_table(many.mapInArrow(lambda b: _strings(b, length), "key long, content long, number long, at long, h1 long, h2 long"), "run-strings")
+        repeated = strings.groupBy("h1", "h2").agg(F.sum("number").alias("all")).where("all > 1")
+        marked = strings.join(repeated, ["h1", "h2"], "left_semi").groupBy("key", "content").agg(F.collect_list("at").alias("at"))
+        marked = many.select("key", "content", (F.octet_length("bytes") - (length - 1)).cast("long").alias("size")).join(marked, ["key", "content"])
+        found = found.unionByName(marked.mapInArrow(_as_bits, "key long, content long, bits binary"))
     found = work_table(found, "repeated-bytes").dropDuplicates(["key", "content"]).unionByName(same)  # repeated rows give a run twice
 
     places = all_runs.join(found, ["key", "content"]).groupBy("doc", "copy").agg(F.collect_list(F.struct("low", "high", "bits")).alias("found"))

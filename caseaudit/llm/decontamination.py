@@ -23,24 +23,33 @@ BROADCAST_WINDOWS = 1_000_000
 NEAR = 8
 
 
+# The patterns below begin with what is rare in a text and look back from there, and none tries a long run of
+# signs again from each of its places, so they take a time in proportion to any text.
+
+
+def spaced(text: Column) -> Column:
+    """``text`` with one space between its words and none around them."""
+    return F.btrim(F.regexp_replace(text, r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++", " "))
+
+
 def bare_text(text: Column) -> Column:
-    """``text`` in lower case without punctuation at the end of its words."""
-    return F.lower(F.regexp_replace(text, r"(?<=[^\x20\x09-\x0D])[.,;:!?)\"']+(?![^\x20\x09-\x0D])", ""))
+    """``text``, spaced, in lower case without punctuation at the end of its words."""
+    return F.lower(F.regexp_replace(text, r"[.,;:!?)\"'](?<=[^ .,;:!?)\"'].)[.,;:!?)\"']*+(?![^ ])", ""))
 
 
 #: Which words of a text are names, for each form in which its windows are compared: capitalised words inside
 #: a sentence; none, which finds text in capitals; all capitalised words, which finds names that begin a sentence.
 NAMES = {
-    "inner": r"\p{Lu}(?<=[\p{Ll}0-9,;][\x20\x09-\x0D]\p{Lu})[^\x20\x09-\x0D]*",
+    "inner": r"\p{Lu}(?<=[\p{Ll}0-9,;] \p{Lu})[^ ]*+",
     "none": None,
-    "all": r"\p{Lu}(?<![^\x20\x09-\x0D]\p{Lu})[^\x20\x09-\x0D]*",
+    "all": r"\p{Lu}(?<![^ ]\p{Lu})[^ ]*+",
 }
 #: The forms of a text: those of ``NAMES``, and its words without any placeholder.
 FORMS = [*NAMES, "plain"]
 
 
 def template_text(text: Column, form: str = "inner") -> Column:
-    """``text`` with a template word for each of its words, which stay as many.
+    """``text``, spaced, with a template word for each of its words, which stay as many.
 
     A word that starts with a digit, after signs or currencies if any, is a number, and a unit right
     after one is a unit. ``form`` tells which words are names. All others are compared in lower case
@@ -49,16 +58,12 @@ def template_text(text: Column, form: str = "inner") -> Column:
     if form == "plain":
         return bare_text(text)
     bare = bare_text(F.regexp_replace(text, NAMES[form], "<name>") if NAMES[form] else text)
-    numbered = F.regexp_replace(bare, r"(?<![^\x20\x09-\x0D])[-+$€£(#]*[0-9][^\x20\x09-\x0D]*", "<number>")
+    numbered = F.regexp_replace(bare, r"[-+$€£(#0-9](?<![^ ].)(?:(?<=[0-9])|[-+$€£(#]*+[0-9])[^ ]*+", "<number>")
     units = "|".join(sorted(UNITS, key=len, reverse=True)).replace("$", r"\$")
-    with_units = F.regexp_replace(numbered, rf"(?<=<number>[\x20\x09-\x0D])({units})(?![^\x20\x09-\x0D])", "<unit>")
+    with_units = F.regexp_replace(numbered, rf"<number> (?:{units})(?![^ ])", "<number> <unit>")
     return F.when(text.rlike("[0-9]"), with_units).otherwise(bare)
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.btrim(text, F.lit(BLANKS)), r"[\x20\x09-\x0D]+", -1)
-
-
 def template_windows(docs: DataFrame, id_col: str, text_col: str, lengths: list[int], forms: list[str]) -> DataFrame:
     """``doc``, ``copy``, ``words`` (without placeholders), ``n_words``, ``templates`` (the words of each form) and ``hashes``.
 
@@ -66,8 +71,8 @@ def template_windows(docs: DataFrame, id_col: str, text_col: str, lengths: list[
     Where a text ends before its window does, the hash equals that of no full window. Texts without words are
     left out.
     """
-    rows = texts(docs, id_col, text_col).where(F.btrim("text", F.lit(BLANKS)) != "")
-    rows = rows.withColumns({form: _words(template_text(F.col("text"), form)) for form in forms})
+    rows = texts(docs, id_col, text_col).where(F.btrim("text", F.lit(BLANKS)) != "").withColumn("text", spaced(F.col("text")))
+    rows = rows.withColumns({form: F.split(template_text(F.col("text"), form), " ") for form in forms})
     rows = rows.withColumns({f"{form}_1": F.transform(form, lambda w: F.xxhash64(F.lit(FORMS.index(form)), w)) for form in forms})
     joined = lambda left, right, words: F.transform(left, lambda h, i: F.xxhash64(h, F.get(right, i + words)))
     powers = [1]
@@ -83,7 +88,7 @@ def template_windows(docs: DataFrame, id_col: str, text_col: str, lengths: list[
             for part in parts[1:]:
                 window, words = joined(window, F.col(f"{form}_{part}"), words), words + part
             hashes.append(window)
-    return rows.select("doc", "copy", _words(bare_text(F.col("text"))).alias("words"), F.size(f"{forms[0]}_1").alias("n_words"), F.array(*forms).alias("templates"), F.concat(*hashes).alias("hashes"))
+    return rows.select("doc", "copy", F.split(bare_text(F.col("text")), " ").alias("words"), F.size(f"{forms[0]}_1").alias("n_words"), F.array(*forms).alias("templates"), F.concat(*hashes).alias("hashes"))
 
 
 def benchmark_matches(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -162,3 +163,13 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mixing.mix_sources(docs).count() == pii.personal_data(docs).count() == quality_rules.judge_quality(docs).count() == 0
     assert decontamination.benchmark_matches(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_long_runs_of_signs_take_little_time(spark):
+    """Made-up texts of a million equal signs before a letter, between the words of an item."""
+    item = "which river flows through the largest city of the northern plain"
+    rows = [(k, f"{item} {sign * 1_000_000}a") for k, sign in enumerate([".", "$", "A", "1", " ", "-"])]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    start = time.monotonic()
+    assert {r["doc"] for r in decontamination.benchmark_matches(docs, items).collect()} == set(range(6))
+    assert time.monotonic() - start < 60

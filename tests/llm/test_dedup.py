@@ -68,17 +68,41 @@ def test_phrases_are_found_among_more_words_than_unicode_has_characters():
     assert np.flatnonzero(covered).tolist() == [*range(5, 18), *range(1_199_000, 1_199_013)]
 
 
-def test_byte_strings_found_twice_go(docs, rows):
-    n = 100
+def _assert_bytes_go(spark_rows, rows, n):
+    """Compares with the rule read literally: each byte goes that a string of ``n`` bytes covers which also starts elsewhere."""
     data = {d: (t or "").encode() for d, t in rows}
     found = Counter(b[i : i + n] for b in data.values() for i in range(len(b) - n + 1))
-    for r in byte_dedup.drop_repeated_bytes(docs, length=n).collect():
+    for r in spark_rows:
         b = data[r["doc"]]
         gone = {j for i in range(len(b) - n + 1) if found[b[i : i + n]] > 1 for j in range(i, i + n)}
         spans = sum(j - 1 not in gone for j in gone)
         assert (r["n_removed"], r["n_spans"], bytes(r["kept"])) == (len(gone), spans, bytes(x for j, x in enumerate(b) if j not in gone))
 
 
+@pytest.mark.parametrize("together", [1_000, 2])
+def test_repeated_bytes_go(docs, rows, monkeypatch, together):
+    """Also where strings are counted by hash, as under a key with very many different runs."""
+    monkeypatch.setattr(byte_dedup, "TOGETHER", together)
+    _assert_bytes_go(byte_dedup.drop_repeated_bytes(docs, length=100).collect(), rows, 100)
+
+
+def test_passages_go_from_the_full_length_on(spark):
+    """Made-up passages of 399 and of 400 bytes, each in three documents; and texts that repeat only themselves."""
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    short, whole = text(399), text(400)
+    rows = list(enumerate([f"{text(300)}{k}{p}{k}{text(300)}" for p in (short, whole) for k in range(3)] + ["x" * 400, "y" * 401, "ab" * 700, "z" * 5_000 + text(50)]))
+    found = byte_dedup.drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    _assert_bytes_go(found, rows, 400)
+    assert [r["n_removed"] for r in sorted(found, key=lambda r: r["doc"])][:8] == [0, 0, 0, 400, 400, 400, 0, 401]
+
+
+def test_a_long_run_of_one_character_gives_few_runs():
+    found = list(byte_dedup.runs(b"." * 10_000_000, 400))
+    assert len(found) < 40_000 and len({r[2:4] for r in found}) < 5
+    assert [r[0] for r in found[1:]] == [r[1] for r in found[:-1]] and found[-1][1] == 10_000_000 - 399
+
+
 def _fingerprint(text: str) -> int:
     words = WORDS.findall(text.translate({k: k + 32 for k in range(65, 91)}))
     parts = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -1,7 +1,7 @@
 """Removal of lines that many documents share.
 
 Lines are compared by two 64-bit hashes of their key. Only hashes, document ids and positions are
-shuffled; what comes back for a document is a bitmap of the lines to keep, not text.
+shuffled; what comes back for a document is a compressed bitmap of the lines to keep, not text.
 """
 
 from __future__ import annotations
@@ -38,9 +38,10 @@ def line_keep_bitmaps(
     documents lose their lines everywhere, or everywhere but at their first place (by document id
     and position) with ``keep_first``.
 
-    Returns ``doc``, ``copy`` (hash of the text, see ``texts``) and ``keep``, an array of 64-bit
-    words whose bit ``i % 64`` of word ``i div 64`` is 1 if line ``i`` stays. Null and empty texts
-    have one empty line, which always stays. Repeated rows count as one document.
+    Returns ``doc``, ``copy`` (hash of the text, see ``texts``) and ``keep``, the 64-bit words of a
+    bitmap in which a line that stays is 1. Words of ones are left out: ``skip`` tells how many stand before
+    each word of ``bits``, and none follow the last. Null and empty texts have one empty line, which
+    always stays. Repeated rows count as one document.
     """
     lines = work_table(_lines(docs, id_col, text_col, min_chars), "lines")
     # The ranges also depend on the document, so a line that a third of all documents hold is
@@ -52,20 +53,15 @@ def line_keep_bitmaps(
         .agg(F.count(F.lit(1)).alias("n_docs"), F.min(F.struct("doc", "copy", "pos")).alias("first"))
         .where(F.col("n_docs") >= min_docs)
     )
-    here = F.struct("doc", "copy", "pos")
-    drop = F.col("n_docs").isNotNull() & (~here.eqNullSafe(F.col("first")) if keep_first else F.lit(True))
-    bit = F.expr("shiftleft(1L, pos % 64)")
-    words = (
-        lines.join(repeated, ["h1", "h2"], "left")
-        .groupBy("doc", "copy", F.expr("pos div 64").alias("word"))
-        .agg(F.bit_or(F.when(drop, bit).otherwise(F.lit(0).cast("long"))).alias("bits"))
-    )
-    return (
-        words.groupBy("doc", "copy")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"), F.bit_or("bits").alias("any"))
-        .where("any != 0")
-        .select("doc", "copy", F.expr("transform(words, w -> ~w.bits)").alias("keep"))
-    )
+    # As a table of its own it is broadcast if small; if not, Spark can split the join of a very common line.
+    repeated = work_table(repeated, "repeated-lines")
+    dropped = lines.join(repeated, ["h1", "h2"])
+    if keep_first:
+        dropped = dropped.where(~F.struct("doc", "copy", "pos").eqNullSafe(F.col("first")))
+    words = dropped.groupBy("doc", "copy", F.expr("pos div 64").cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits"))
+    found = words.groupBy("doc", "copy").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    keep = "transform(words, (w, i) -> struct(w.word - coalesce(get(words, i - 1).word, -1) - 1 as skip, ~w.bits as bits))"
+    return found.select("doc", "copy", F.expr(keep).alias("keep"))
 
 
 def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", dropped_col: str | None = None, **rules) -> DataFrame:
@@ -78,8 +74,9 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     copy, doc, bits = (fresh_name(docs, x) for x in ("copy", "doc", "keep"))
     bitmaps = bitmaps.toDF(doc, copy, bits)
     same = docs[id_col].eqNullSafe(bitmaps[doc]) & (F.xxhash64(F.coalesce(docs[text_col].cast("string"), F.lit(""))) == bitmaps[copy])
-    joined = docs.join(bitmaps, same, "left")
-    kept = F.expr(f"filter(split(`{text_col}`, '\n', -1), (x, i) -> (shiftrightunsigned(`{bits}`[cast(i div 64 as int)], i % 64) & 1) = 1)")
+    all_words = F.flatten(F.transform(bits, lambda w: F.concat(F.array_repeat(F.lit(-1).cast("long"), w["skip"]), F.array(w["bits"]))))
+    joined = docs.join(bitmaps, same, "left").withColumn(bits, all_words)
+    kept = F.expr(f"filter(split(`{text_col}`, '\n', -1), (x, i) -> coalesce(shiftrightunsigned(get(`{bits}`, cast(i div 64 as int)), i % 64) & 1, 1) = 1)")
     lost = F.expr(f"aggregate(`{bits}`, 0L, (n, w) -> n + bit_count(~w))")
     changed = {text_col: F.when(F.col(bits).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))}
     if dropped_col:

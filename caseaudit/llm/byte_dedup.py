@@ -19,8 +19,8 @@ from caseaudit.llm.common import group_starts, texts, whole_groups, work_table
 
 #: Bytes of a key's source, or the whole string where it is shorter.
 GRAM = 128
-#: Starts of strings that are searched for runs at once.
-PIECE = 1 << 20
+#: Starts of strings that are searched for runs at once; each takes about 100 bytes of memory meanwhile.
+PIECE = 1 << 17
 PLACE_BITS = np.uint64(21)
 #: Different runs of one key that are searched together; strings of more are counted by hash.
 TOGETHER = 1_000
@@ -201,8 +201,8 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 found = [(k, *r) for k, t in enumerate(part["text"]) for r in runs(t.as_py(), length)]
                 if found:
                     row, *columns = (pa.array(c, pa.int64()) for c in zip(*found))

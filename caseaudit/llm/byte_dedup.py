@@ -74,22 +74,28 @@ def runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int, int]]:
         yield from zip((starts + at).tolist(), (ends + at).tolist(), keys[starts].tolist(), contents.tolist(), again.astype(np.int64).tolist())
 
 
-def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """The order of all suffixes of ``symbols`` (under 512, the last the only 0), by doubling the length by which they are ranked."""
+def _sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """The order of all suffixes of ``symbols`` (under 512, the last the only 0) by their first ``depth`` or more.
+
+    The length by which they are ranked is tripled, or doubled where three ranks don't fit in a number.
+    """
     keys, size = np.zeros(len(symbols), np.int64), 7
     for k in range(size):
         keys[: len(keys) - k] += symbols[k:].astype(np.int64) << 9 * (size - 1 - k)
-    rank = np.empty(len(symbols), np.int64)
+    rank, base = np.empty(len(symbols), np.int64), len(symbols) + 1
+    times = 3 if base < 1 << 21 else 2
     while True:
         order = np.argsort(keys)
         ordered = keys[order]
         new = np.append(False, ordered[1:] != ordered[:-1])
-        rank[order] = np.cumsum(new)
-        if new.sum() == len(new) - 1:
+        if size >= depth or new.sum() == len(new) - 1:
             return order
-        keys = rank * (len(rank) + 1)
-        keys[:-size] += rank[size:] + 1
-        size *= 2
+        rank[order] = np.cumsum(new)
+        keys = rank.copy()
+        for k in range(1, times):
+            keys *= base
+            keys[: -k * size] += rank[k * size :] + 1
+        size *= times
 
 
 def repeated_starts(parts: list[bytes], numbers: np.ndarray, length: int) -> list[np.ndarray]:
@@ -105,7 +111,7 @@ def repeated_starts(parts: list[bytes], numbers: np.ndarray, length: int) -> lis
     symbols = np.frombuffer(b"\0".join([*parts, b""]), np.uint8).astype(np.int64) + 2
     symbols[ends - 1] = 1  # between parts
     symbols[-1] = 0
-    order = _sorted_suffixes(symbols)
+    order = _sorted_suffixes(symbols, length + 1)
     n = len(order)
     before = symbols[order - 1]  # the transform
     by_symbol = np.argsort(before, kind="stable")

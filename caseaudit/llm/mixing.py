@@ -18,7 +18,7 @@ from caseaudit.llm.common import BLANKS, work_table
 PIECES = 64
 #: Columns that a mix adds.
 ADDED = ["mix_weight", "mix_pass", "mix_at"]
-#: Slices of a pass by the top bits of a document's place; running sums never span more than one.
+#: Slices of a pass by the lowest bits of a document's place; running sums never span more than one.
 SLICES = 4096
 
 

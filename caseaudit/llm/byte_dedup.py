@@ -114,7 +114,7 @@ def repeated_starts(parts: list[bytes], numbers: np.ndarray, length: int) -> lis
     order = _sorted_suffixes(symbols, length + 1)
     n = len(order)
     before = symbols[order - 1]  # the transform
-    by_symbol = np.argsort(before, kind="stable")
+    by_symbol = np.argsort(before.astype(np.int16), kind="stable")
     step = np.empty(n, np.int64)
     step[by_symbol] = np.arange(n)
     same = before[by_symbol[1:]] == before[by_symbol[:-1]]

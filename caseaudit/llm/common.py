@@ -49,7 +49,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int = 50_000) -> Iterator[pa.Table]:
-    """Tables of about ``rows`` rows that never cut a group of equal ``keys``.
+    """Tables of about ``rows`` rows that never cut a group of equal ``keys``, however many rows a batch has.
 
     The batches must hold the rows of each group side by side.
     """
@@ -61,11 +61,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int =
         if sum(t.num_rows for t in held) < rows:
             continue
         table = pa.concat_tables(held).combine_chunks()
-        starts = group_starts(*(table[k].to_numpy() for k in keys))
-        cut = int(starts[-1])
-        if cut:
-            yield table.slice(0, cut)
-        held = [table.slice(cut)]
+        starts, at = group_starts(*(table[k].to_numpy() for k in keys)), 0
+        while (later := starts[np.searchsorted(starts, at + rows) :]).size:
+            yield table.slice(at, int(later[0]) - at)
+            at = int(later[0])
+        held = [table.slice(at)]
     if held:
         yield pa.concat_tables(held).combine_chunks()
 

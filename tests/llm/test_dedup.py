@@ -7,10 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from caseaudit.llm import byte_dedup, line_dedup, phrase_dedup, simhash
+from caseaudit.llm.common import whole_groups
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -148,3 +150,14 @@ def test_links_join_what_a_chain_of_near_fingerprints_joins(spark):
 ])
 def test_an_empty_table_gives_an_empty_result(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_batches_of_any_size_give_small_tables_of_whole_groups():
+    rng = random.Random(5)
+    keys = [k for k in range(400) for _ in range(rng.randint(1, 9))] + [400] * 50 + [401]
+    for size in (1, 7, 100, len(keys)):
+        batches = [pa.RecordBatch.from_pydict({"k": keys[at : at + size]}) for at in range(0, len(keys), size)]
+        tables = [t["k"].to_pylist() for t in whole_groups([batches[0].slice(0, 0), *batches], ["k"], rows=20)]
+        assert [k for t in tables for k in t] == keys
+        assert all(a[-1] != b[0] for a, b in zip(tables, tables[1:]))
+        assert max(len(t) for t in tables) < 20 + 50

@@ -1,13 +1,14 @@
 """Findings about single claims, for auditors to look into beside the drawn cases.
 
 They show payouts made against a medical refusal, payouts split to stay under the limit for
-approving alone, payouts approved in a circle or by people who were not employed, refusals that were
-reversed, and components that the dashboard, and with it the audit, misses or misplaces.
+approving alone, by one employee or among colleagues, payouts approved in a circle or by people who
+were not employed, refusals that were reversed, and components that the dashboard, and with it the
+audit, misses or misplaces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseaudit.functions.columns import normalize_key
@@ -48,12 +49,16 @@ def overruled_opinions(sources: Sources) -> DataFrame:
     ).distinct()
 
 
+def _approved_alone(sources: Sources, limit: Column) -> DataFrame:
+    """Paid payouts up to ``limit`` that the employee who entered them approved too."""
+    employee = normalize_key("payment_registrar")
+    return _paid(sources.payments).filter((employee == normalize_key("payment_approver")) & (F.col("payout_amount") <= limit))
+
+
 def split_payouts(sources: Sources, policy: AuditPolicy | None = None) -> DataFrame:
     """Claims on which an employee's self-approved small payouts together exceed the threshold."""
     limit = F.lit((policy or AuditPolicy()).threshold).cast(AMOUNT)
-    employee = normalize_key("payment_registrar")
-    alone = _paid(sources.payments).filter((employee == normalize_key("payment_approver")) & (F.col("payout_amount") <= limit))
-    requests = alone.groupBy(employee.alias("employee"), "claim_no", "payment_request_id").agg(
+    requests = _approved_alone(sources, limit).groupBy(normalize_key("payment_registrar").alias("employee"), "claim_no", "payment_request_id").agg(
         F.max("payout_amount").alias("payout"), F.min("decision_date").alias("first"), F.max("decision_date").alias("last")
     )
     return (
@@ -68,6 +73,32 @@ def split_payouts(sources: Sources, policy: AuditPolicy | None = None) -> DataFr
     )
 
 
+def payout_bursts(sources: Sources, policy: AuditPolicy | None = None, *, days: int = 14) -> DataFrame:
+    """Self-approved small payouts on one claim, each at most ``days`` after the one before, that together exceed the threshold.
+
+    Unlike ``split_payouts`` it adds up the payouts of all employees, so it shows amounts split among colleagues,
+    and it leaves out payouts that only add up over a long time. A request counts once, on its first decision date.
+    """
+    limit = F.lit((policy or AuditPolicy()).threshold).cast(AMOUNT)
+    requests = _approved_alone(sources, limit).groupBy("claim_no", "payment_request_id").agg(
+        F.max("payout_amount").alias("payout"), F.min("decision_date").alias("day"), F.collect_set(normalize_key("payment_registrar")).alias("by")
+    )
+    # Dates are midnights; half a day more includes the last day, also where clocks change.
+    burst = F.session_window(F.col("day").cast("timestamp"), f"{24 * days + 12} hours")
+    return (
+        requests.groupBy("claim_no", burst)
+        .agg(
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+            F.count(F.lit(1)).alias("payouts"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("by")))).cast("long").alias("employees"),
+            F.sum("payout").cast("decimal(38,2)").alias("payout_sum"),
+        )
+        .filter(F.col("payout_sum") > limit)
+        .drop("session_window")
+    )
+
+
 def dashboard_gaps(sources: Sources) -> DataFrame:
     """Components that the dashboard lacks, or whose status none of its latest rows shows."""
     shown = sources.dashboard.groupBy("component_id", normalize_key("component_status").alias("status")).agg(

@@ -231,6 +231,10 @@ def split_payouts_query(spark, location):
     return findings.split_payouts(_sources(spark, location))
 
 
+def payout_bursts_query(spark, location):
+    return findings.payout_bursts(_sources(spark, location))
+
+
 def dashboard_gaps_query(spark, location):
     return findings.dashboard_gaps(_sources(spark, location))
 

@@ -2,8 +2,9 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers. Looser patterns propose
 further spans. A format check, a gazetteer, the words before and the characters around each vote on
-it. Expectation-maximisation estimates from all votes how reliable each labeler is, and a logistic
-classifier trained on the resulting probabilities decides.
+it. Expectation-maximisation estimates from all votes how reliable each labeler is. A logistic
+classifier, trained on the resulting probabilities, decides from the votes, the span's characters and
+what stands around it, so it can also judge spans on which the labelers disagree or are silent.
 """
 
 from __future__ import annotations
@@ -37,7 +38,13 @@ _CUES = {
     "card": re.compile(r"card|visa|master|karte|carte|tarjeta", re.I), "phone": re.compile(r"phone|tel|call|mobil|fax|llama", re.I),
     "secret": re.compile(r"token|key|secret|passw|pwd|auth", re.I),
 }
-_TOP_DOMAINS = frozenset("com org net edu gov io de fr es uk pl it eu info biz co".split())
+#: Endings of internet domains, calling codes of countries and beginnings of issued access keys.
+_TOP_DOMAINS = frozenset(
+    "com org net edu gov mil int info biz name pro io co ai app dev me tv eu at au be bg br ca ch cl cn cz de dk ee es fi fr gr hk hr hu "
+    "ie il in is it jp kr lt lu lv mx nl no nz pe pl pt ro rs ru se sg si sk th tr tw ua uk us za".split()
+)
+_CALLING = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|2[1-689][0-9]|3[578][0-9]|42[013]|5[09][0-9]|6[7-9][0-9]|8[58][0-9]|9[679][0-9])")
+_KEY_STARTS = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_live_", "sk_test_", "pk_live_", "xoxb-", "xoxp-", "eyJ")
 
 
 def luhn(digits: str) -> bool:
@@ -84,17 +91,33 @@ def _votes(text: str, kind: str, start: int, end: int, checked: int) -> int:
     digits = re.sub("[^0-9]", "", span)
     known = {
         "email": re.split(r"[.\s\])]+", span.rstrip("])"))[-1].lower() in _TOP_DOMAINS, "ip": not span.startswith(("0.", "255.")),
-        "card": digits[:1] in ("3", "4", "5", "6"), "phone": len(set(digits)) > 3, "secret": len(set(span)) > 9 and bool(digits),
+        "card": digits[:1] in ("3", "4", "5", "6"), "phone": bool(_CALLING.match(span)) if "+" in span else len(set(digits)) > 3,
+        "secret": span.strip(" \"'").startswith(_KEY_STARTS) or len(set(span)) > 9 and bool(digits),
     }[kind]
     cue = 2 if _CUES[kind].search(text, max(0, start - 30), start) else 0
     alone = not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
     return checked | (1 + known) << 2 | cue << 4 | (1 + alone) << 6
 
 
+#: Number of traits that ``_traits`` tells.
+TRAITS = 6
+
+
+def _traits(text: str, start: int, end: int) -> int:
+    """A bit for each trait: digits, both cases, few repeated characters, signs, a label before it, and the end of a line after it."""
+    span = text[start:end].strip(" \"'")
+    before, after = text[max(0, start - 3) : start].rstrip(" \"'"), text[end : end + 2].lstrip(" .,;\"'")
+    told = [
+        any(c.isdigit() for c in span), span.lower() != span != span.upper(), 2 * len(set(span)) > len(span),
+        not span.isalnum(), before.endswith((":", "=")), after[:1] in ("", "\n"),
+    ]
+    return sum(t << k for k, t in enumerate(told))
+
+
 def candidates(text: str) -> list[tuple[int, int, int, bool, int]]:
     """(start, kind, end, base, type) of every proposed span.
 
-    A type holds the kind, the votes and the span's length class; spans of one type are judged alike.
+    A type holds the kind, the votes, the span's length class and its traits; spans of one type are judged alike.
     Looser matches that touch a base span are left out.
     """
     found = list(_matches(text))
@@ -112,7 +135,8 @@ def candidates(text: str) -> list[tuple[int, int, int, bool, int]]:
             if before and ends[before - 1] > start:
                 continue
         votes = _votes(text, kind, start, end, {True: 2, False: 1, None: 0}[good])
-        out.append((start, KINDS.index(kind), end, bool(good), KINDS.index(kind) << 12 | min(7, (end - start) // 8) << 8 | votes))
+        kind_at = KINDS.index(kind)
+        out.append((start, kind_at, end, bool(good), _traits(text, start, end) << 15 | kind_at << 12 | min(7, (end - start) // 8) << 8 | votes))
     return sorted(out)
 
 
@@ -135,22 +159,29 @@ def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np
     return truth
 
 
-def _inputs(types: np.ndarray) -> np.ndarray:
-    kinds, lengths = np.eye(len(KINDS))[types >> 12], np.eye(8)[types >> 8 & 7]
-    return np.hstack([np.ones((len(types), 1)), kinds, lengths, *(np.eye(3)[types >> 2 * k & 3] for k in range(4))])
+def _inputs(types: np.ndarray, hidden: int | None = None) -> np.ndarray:
+    """The classifier's inputs, as if the labeler ``hidden`` had not voted; each kind weighs the traits in its own way."""
+    kinds, lengths = np.eye(len(KINDS))[types >> 12 & 7], np.eye(8)[types >> 8 & 7]
+    traits = (types[:, None] >> 15 + np.arange(TRAITS) & 1) * 2.0 - 1
+    votes = [np.eye(3)[(types >> 2 * k & 3) * (k != hidden)] for k in range(4)]
+    return np.hstack([np.ones((len(types), 1)), kinds, lengths, *votes, *(traits * kinds[:, [k]] for k in range(len(KINDS)))])
 
 
 def accepted_types(types: np.ndarray, counts: np.ndarray) -> list[int]:
-    """The types that the final classifier takes for personal data, learned from how often each occurs."""
+    """The types that the final classifier takes for personal data, learned from how often each occurs.
+
+    It learns each type with all votes and with each labeler hidden in turn, so it must use the traits too.
+    """
     if not len(types):
         return []
     votes = np.stack([types >> 2 * k & 3 for k in range(4)], axis=1)
-    truth, x, weights = reliabilities(votes, counts), _inputs(types), np.log1p(counts)
+    truth, weights = np.tile(reliabilities(votes, counts), 5), np.tile(np.log1p(counts), 5)
+    x = np.vstack([_inputs(types, hidden) for hidden in (None, 0, 1, 2, 3)])
     beta = np.zeros(x.shape[1])
     for _ in range(300):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        beta += 0.5 * ((weights * (truth - p)) @ x / weights.sum() - 1e-4 * beta)
-    return [int(t) for t in types[x @ beta > 0]]
+        beta += 0.2 * ((weights * (truth - p)) @ x / weights.sum() - 1e-4 * beta)
+    return [int(t) for t in types[_inputs(types) @ beta > 0]]
 
 
 def personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

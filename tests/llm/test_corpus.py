@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 
 import numpy as np
@@ -58,6 +59,51 @@ def test_reliable_labelers_win():
     assert truth[0] > 0.5 > truth[1]
 
 
+#: The fixed patterns as they read, each searched alone.
+PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def passes(kind: str, span: str) -> bool:
+    digits = [int(c) for c in span if c in "0123456789"]
+    if kind == "ip":
+        return all(int(part) <= 255 for part in span.split("."))
+    if kind == "card":
+        doubled = [d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(reversed(digits))]
+        return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+    return kind == "email" or 9 <= len(digits) <= 15
+
+
+def test_fixed_patterns_equal_a_plain_search():
+    # Invented pieces, joined at random, so that matches touch, overlap and fail their checks.
+    pieces = ["a", "é", "@", "b.co", ".", "-", " ", "+", "(", ")", "\n", "0", "7", "255", "256", "10.0.0.1", "4539148803436467", "+49 30 1234567", "x@y.z", "４"]
+    rng = np.random.default_rng(5)
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces, rng.integers(0, 14)))
+        expected = sorted(
+            (m.start(), kind, m.end()) for kind, pattern in enumerate(PATTERNS.values())
+            for m in re.finditer(pattern, text) if passes(list(PATTERNS)[kind], m[0])
+        )
+        assert sorted(pii.base_spans(text)) == expected, text
+
+
+def test_further_personal_data_is_judged_by_votes_and_traits(spark):
+    # Invented contact details and keys.
+    rows = [(k, f"write to ann{k} [at] mail [dot] org or call (030) 555-01{k:02d}\ntoken: Zx81kQpL0vRt7{k:02d}Wm") for k in range(10, 50)]
+    rows += [(k, f"see page: {'=' * 3}{'a' * 40} end") for k in range(50, 90)] + [(90, None), (91, ""), (92, "x@y.org")]
+    found = {r["doc"]: r["spans"] for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(found) == len(rows)
+    for k, text in rows[:40]:
+        assert [pii.KINDS[s["kind"]] for s in found[k]] == ["email", "phone", "secret"]
+        assert not any(s["base"] for s in found[k]) and text[found[k][0]["start"] :].startswith(f"ann{k}")
+    assert not any(found[k] for k in range(50, 92))
+    assert [tuple(s) for s in found[92]] == [(0, 0, 7, True)]
+
+
 def test_rules_follow_the_group(spark):
     rows = [(k, t, "en", None if k % 2 else "a") for k, t in enumerate(_texts(300, 4))]
     rows += [(900, rows[0][1].replace(" ", " | "), "en", "a"), (901, None, None, None), (902, "one two three " * 20, "en", "a")]

@@ -28,9 +28,14 @@ from caseaudit.plans.workload import METRIC_COLUMNS
 BATCH = "batch_id"
 
 
-def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A folder of Parquet files as a stream, a bounded number of files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A folder of Parquet files as a stream.
+
+    A micro-batch takes all files that are new, or up to ``files_per_batch``. Every batch costs some seconds however few
+    rows it has, as all state partitions are committed, so a small bound makes a run as slow as it has files.
+    """
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def _append_batches(sink: str) -> Callable[[DataFrame, int], None]:

@@ -40,3 +40,24 @@ def test_restart_from_checkpoint_counts_each_row_once(spark):
     jobs.start(jobs.pool_size_updates(stream, r, policy), sink, ckpt, "restart_b").awaitTermination()
     got = sorted(tuple(x) for x in jobs.pool_sizes_result(spark, sink).collect())
     assert got == [(201802, "E2", 1, 0, 0), (201909, "E1", 2, 1, 0), (201909, "E2", 0, 0, 1)]
+
+
+def test_files_that_arrived_together_are_one_batch(spark):
+    base = tempfile.mkdtemp(prefix="caseaudit-stream-")
+    source, sink, ckpt = (os.path.join(base, n) for n in ("in", "sink", "ckpt"))
+    b = TableBuilder()
+    for name in ("E1", "E2"):
+        b.employee(name)
+    for _ in range(5):
+        b.payment("E1", "E1", "10.00")
+        _chunk(spark, b, source)
+    r, usual = roster(spark.createDataFrame(b.rows["staff"], schemas.STAFF)), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        stream = jobs.read_stream(spark, source, schemas.PAYMENTS)
+        jobs.start(jobs.pool_size_updates(stream, r, AuditPolicy()), sink, ckpt, "together").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert [x[0] for x in spark.read.parquet(sink).select(jobs.BATCH).distinct().collect()] == [0]
+    assert [tuple(x) for x in jobs.pool_sizes_result(spark, sink).collect()] == [(201909, "E1", 5, 0, 0)]

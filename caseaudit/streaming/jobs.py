@@ -12,7 +12,8 @@ which is bounded by the dimensions, not by the number of input rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,22 @@ def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int |
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+@contextmanager
+def compact_state(spark: SparkSession) -> Iterator[None]:
+    """Streams first started within this keep their state in at most one partition per core.
+
+    The state is small, but every batch reads and commits each of its partitions, even without new rows. A restarted
+    stream keeps the number in its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def _append_batches(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
@@ -55,7 +72,8 @@ def start(agg: DataFrame, sink: str, checkpoint: str, name: str, until_done: boo
     )
     if until_done:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with compact_state(agg.sparkSession):
+        return writer.start()
 
 
 def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:

@@ -42,7 +42,7 @@ def test_restart_from_checkpoint_counts_each_row_once(spark):
     assert got == [(201802, "E2", 1, 0, 0), (201909, "E1", 2, 1, 0), (201909, "E2", 0, 0, 1)]
 
 
-def test_files_that_arrived_together_are_one_batch(spark):
+def test_files_that_arrived_together_are_one_batch_with_compact_state(spark):
     base = tempfile.mkdtemp(prefix="caseaudit-stream-")
     source, sink, ckpt = (os.path.join(base, n) for n in ("in", "sink", "ckpt"))
     b = TableBuilder()
@@ -60,4 +60,5 @@ def test_files_that_arrived_together_are_one_batch(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert [x[0] for x in spark.read.parquet(sink).select(jobs.BATCH).distinct().collect()] == [0]
+    assert len([n for n in os.listdir(f"{ckpt}/state/0") if n.isdigit()]) <= spark.sparkContext.defaultParallelism
     assert [tuple(x) for x in jobs.pool_sizes_result(spark, sink).collect()] == [(201909, "E1", 5, 0, 0)]

@@ -1,7 +1,7 @@
 """The audit draw on streams: candidates are kept as they arrive, and a month's cases are fixed when it closes.
 
 The order of the draw comes from a hash of each candidate, so its first rows can be kept without knowing the
-others. For every claim type of an employee's pool in a month, Spark's state holds as many candidates as a draw
+others. For an employee's month, Spark's state holds as many candidates of every claim type and pool as a draw
 can use. Once all streams have passed the month's closing day, these are given out and the state is
 dropped. The cases are then drawn from them as from the whole tables. What arrives later is for the late
 candidates report; it changes no case.
@@ -10,7 +10,6 @@ candidates report; it changes no case.
 from __future__ import annotations
 
 import datetime as _dt
-import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import reduce
@@ -28,10 +27,13 @@ from caseaudit.plans.pools import (
     G, medical_candidates, medical_lineage_rows, on_roster, payment_candidates, refusal_candidates, roster, roster_months,
 )
 from caseaudit.sources.tables import Sources
+from caseaudit.streaming.jobs import compact_state
 
 ARRIVED = "arrived_at"
-#: The groups whose first candidates are kept: a claim type in a stage's pool, or in all fallback pools together.
-STRATUM = [*G, "part", "claim_type"]
+#: Within an employee's month, the groups whose first candidates are kept: a claim type in a stage's pool, or in all fallback pools together.
+STRATUM = ["part", "claim_type"]
+#: The order of the draw, and the candidate itself.
+KEPT = [*STRATUM, "order_key", "cand_id", "row"]
 
 
 class StreamedDraw(AuditDraw):
@@ -83,19 +85,21 @@ class StreamedDraw(AuditDraw):
         def keep(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             closing = _dt.datetime.combine(month_end(int(key[0])), _dt.time(), _dt.timezone.utc) + _dt.timedelta(days=days)
             closes_ms = int(closing.timestamp() * 1000)
-            if state.hasTimedOut:
-                _, _, rows = state.get
-                state.remove()
-                yield pd.DataFrame({"part": key[2], "stratum_rank": range(1, len(rows) + 1), "row": rows})
-            elif state.getCurrentWatermarkMs() < closes_ms:
-                held = list(zip(*state.get)) if state.exists else []
-                for batch in batches:
-                    held = heapq.nsmallest(most, [*held, *zip(batch["order_key"].tolist(), batch["cand_id"].tolist(), batch["row"])])
-                state.update(tuple(map(list, zip(*held))))
-                state.setTimeoutTimestamp(closes_ms)
-
-        closed = rows.groupBy(*STRATUM).applyInPandasWithState(
-            keep, "part string, stratum_rank int, row string", "order_keys array<long>, cand_ids array<long>, rows array<string>",
+            held = pd.DataFrame(dict(zip(KEPT, state.get))) if state.exists else None
+            if state.hasTimedOut or state.getCurrentWatermarkMs() >= closes_ms:
+                if held is not None:
+                    state.remove()
+                    yield held.assign(stratum_rank=held.groupby(STRATUM).cumcount() + 1)[["part", "stratum_rank", "row"]]
+                return
+            for batch in batches:
+                found = batch[KEPT] if held is None else pd.concat([held, batch[KEPT]])
+                held = found.sort_values(KEPT[2:]).groupby(STRATUM).head(most)
+            state.update(tuple(held[c].tolist() for c in KEPT))
+            state.setTimeoutTimestamp(closes_ms)
+
+        closed = rows.groupBy(*G).applyInPandasWithState(
+            keep, "part string, stratum_rank int, row string",
+            "parts array<string>, claim_types array<string>, order_keys array<long>, cand_ids array<long>, rows array<string>",
             "append", GroupStateTimeout.EventTimeTimeout,
         )
         return closed.select("part", "stratum_rank", F.from_json("row", kept_as.schema).alias("row")).select("row.*", "part", "stratum_rank")
@@ -104,4 +108,5 @@ class StreamedDraw(AuditDraw):
 def start(closed: DataFrame, sink: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Write the candidates of closed months to ``sink``, each once, also after a restart."""
     writer = closed.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if until_done else writer).start(sink)
+    with compact_state(closed.sparkSession):
+        return (writer.trigger(availableNow=True) if until_done else writer).start(sink)

@@ -42,6 +42,7 @@ def test_examples_hold_all_turns_and_train_only_replies(spark):
         assert r["n_turns"] == len(turns) and r["loss_chars"] == len(trained)
         assert r["turns_sha256"] == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest()
         assert r["loss_sha256"] == hashlib.sha256(trained.encode()).hexdigest()
+    examples.unpersist()
 
 
 def test_formatting_accepts_an_empty_table(spark):
